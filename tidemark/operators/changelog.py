@@ -47,12 +47,13 @@ def quarantine(changes: DataFrame) -> DataFrame:
             .dropDuplicates(["seq"]))
 
 
-def decode_changes(changes: DataFrame, table: str) -> DataFrame:
+def decode_changes(changes: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid changes of ``table`` with their image decoded by field name.
 
     Missing fields are null, extra fields ignored, numbers keep their value, text is copied
     exactly and 'YYYY-MM-DDTHH:MM:SSZ' text becomes that wall-clock time. Repeated
-    deliveries stay (they are identical); columns: id, op, seq, ts, then the table's fields.
+    deliveries stay (they are identical); columns: id, op, seq, ts, then the table's fields,
+    then any envelope columns named in ``keep`` (such as arrived_at).
     """
     schema = TABLE_SCHEMAS[table]
     valid = (with_verdict(changes.where(F.col("source_table") == table))
@@ -61,7 +62,7 @@ def decode_changes(changes: DataFrame, table: str) -> DataFrame:
     fields = [string_field(image, "id").alias("id"), "op", "seq", "ts"]
     fields += [typed_field(image, f.name, f.dataType).alias(f.name)
                for f in schema.fields if f.name != "id"]
-    return valid.select(*fields)
+    return valid.select(*fields, *keep)
 
 
 def changelog(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:

@@ -141,3 +141,32 @@ def order_items_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 def products_changelog(spark: SparkSession, root: str) -> DataFrame:
     return cdc_changelog(spark, root, "products")
+
+
+# ---- day-by-day refresh ------------------------------------------------------------------------
+
+def _refresh_intervals(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import refresh
+    s = shop(spark, root)
+    changes = s.changes()
+    item_cols = ["id", "product_id", "order_id", "price"]
+    order_cols = ["id", "user_id"]
+    items = refresh.versions(s.snapshot("order_items").select(*item_cols),
+                             cl.decode_changes(changes, "order_items", ("arrived_at",)), item_cols)
+    orders = refresh.versions(s.snapshot("orders").select(*order_cols),
+                              cl.decode_changes(changes, "orders", ("arrived_at",)), order_cols)
+    return refresh.matched_intervals(items, orders)
+
+
+def user_spend_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, the upserts and deletes that move the user spend index forward."""
+    from tidemark.operators import refresh
+    out = refresh.daily_changes(_refresh_intervals(spark, root), "user_id", "price")
+    return out.withColumnRenamed("amount", "price1")
+
+
+def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, the upserts and deletes that move the product sales index forward."""
+    from tidemark.operators import refresh
+    out = refresh.daily_changes(_refresh_intervals(spark, root), "product_id", None)
+    return out.withColumnRenamed("amount", "quantity")
