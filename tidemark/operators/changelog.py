@@ -115,3 +115,28 @@ def compaction(snapshots: dict[str, DataFrame], changes: DataFrame) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def compacted_with_images(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """Compacted state of one table with the row image kept as JSON text (null for tombstones),
+    so a later run can start from it instead of from the snapshot and the whole log."""
+    cols = [f.name for f in TABLE_SCHEMAS[table].fields]
+    state = latest_state(snapshot, decode_changes(changes, table), cols)
+    image = F.when(F.col("op") != "d", F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}))
+    return state.select(F.lit(table).alias("source_table"), "id", "op", "seq", image.alias("image"))
+
+
+def resume_state(compacted: DataFrame, decoded: DataFrame, table: str) -> DataFrame:
+    """Current rows of ``table`` from a compacted log plus changes decoded since.
+
+    Each compacted row competes by seq with the new changes of its id, so a change that
+    arrives late with a lower seq than a stored tombstone cannot bring the row back.
+    """
+    schema = TABLE_SCHEMAS[table]
+    base = (compacted.where(F.col("source_table") == table)
+            .select("id", "op", "seq", F.from_json("image", schema).alias("_row")))
+    rest = [f.name for f in schema.fields if f.name != "id"]
+    base = base.select("id", "op", "seq", F.lit(None).cast("timestamp").alias("ts"),
+                       *[F.col(f"_row.{c}").alias(c) for c in rest])
+    latest = latest_changes(base.unionByName(decoded.select(*base.columns)))
+    return latest.where(F.col("op") != "d").select("id", *rest)

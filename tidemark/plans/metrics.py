@@ -64,3 +64,11 @@ def metric_window_fold_on_arrival(spark: SparkSession, root: str) -> DataFrame:
 def metric_window_documents(spark: SparkSession, root: str,
                             write_time: Column | None = None) -> DataFrame:
     return M.window_documents(M.window_summary(M.readings(topic(spark, root))), write_time)
+
+
+def land_topic_once(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the topic with every record exactly once; return the table read back."""
+    from tidemark.session import run_folder
+    out = out or run_folder(spark, "metric_ingest_dedup")
+    M.records_once(topic(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -170,3 +170,18 @@ def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import refresh
     out = refresh.daily_changes(_refresh_intervals(spark, root), "product_id", None)
     return out.withColumnRenamed("amount", "quantity")
+
+
+def write_compacted_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the compacted log (with row images) partitioned by table; return (source_table,
+    id, op, seq) read back from it. Later runs start from this table."""
+    from tidemark.session import run_folder
+    out = out or run_folder(spark, "changelog_compaction")
+    s = shop(spark, root)
+    changes = s.changes()
+    parts = [cl.compacted_with_images(s.snapshot(t), changes, t) for t in SHOP_TABLES]
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    table.write.mode("overwrite").partitionBy("source_table").parquet(out)
+    return spark.read.parquet(out).select("source_table", "id", "op", "seq")
