@@ -134,3 +134,9 @@ FROM judged"""
 
 METRIC_INGEST_DEDUP_SQL = """
 SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, msg_key, payload FROM metric_messages"""
+
+# Windows the event-time stream has closed: those ending at or before (latest kafka_ts - 1 hour).
+METRIC_WINDOW_FOLD_STREAM_SQL = METRIC_WINDOW_FOLD_SQL.replace(
+    "FROM ranked GROUP BY resource_id, metric, window_start",
+    "FROM ranked GROUP BY resource_id, metric, window_start\n"
+    "HAVING window_start + INTERVAL 5 MINUTE <= (SELECT max(kafka_ts) FROM metric_messages) - INTERVAL 1 HOUR")

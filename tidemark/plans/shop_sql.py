@@ -166,3 +166,12 @@ last AS (
 )
 SELECT source_table, id, op, seq FROM last WHERE rn = 1
 UNION ALL""" + "\nUNION ALL".join(_compaction_part(t) for t in ("products", "users", "orders", "order_items"))
+
+
+# The unified change log: each table's snapshot rows and valid changes, keyed by table.
+CDC_INGEST_LOG_SQL = f"""WITH {VALID_CHANGES_CTE}
+SELECT source_table, json_extract_string(img, '$.id') AS id, seq, op, ts FROM valid_changes
+UNION ALL SELECT 'products', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_products
+UNION ALL SELECT 'users', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_users
+UNION ALL SELECT 'orders', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_orders
+UNION ALL SELECT 'order_items', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_order_items"""

@@ -75,7 +75,10 @@ def order_items_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
     return mirror_backfill(spark, root, "order_items", "order_items_view")
 
 
-def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_seconds: int = DAY,
+VIEW_BUCKET = 2 * DAY  # views replay two days of changes per micro-batch
+
+
+def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_seconds: int = VIEW_BUCKET,
                   stop_every: int | None = None, name: str | None = None) -> DataFrame:
     shop = ParquetShop(spark, root)
     run = run_folder(spark, name or f"{spec.name}_stream")
