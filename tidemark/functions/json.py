@@ -6,7 +6,7 @@ whole-stage generated code and never call Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,3 +101,13 @@ def wallclock(text: Column, layout: str) -> Column:
 def _path(name: str) -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
+
+
+def with_parsed_object(df: DataFrame, text: Column, alias: str = "_obj") -> DataFrame:
+    """Add ``alias``: ``text`` parsed as a JSON object (null when it is not one).
+
+    A filter on a projected column is pushed below the projection and would parse each
+    payload twice; passing the parsed value through a one-element ``explode`` keeps it to
+    one parse per row, still inside generated code, and later filters stay above it.
+    """
+    return df.select("*", F.explode(F.array(parse_object(text))).alias(alias))

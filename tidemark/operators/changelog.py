@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import parse_object, string_field, typed_field
+from tidemark.functions.json import string_field, typed_field, with_parsed_object
 from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, TABLE_SCHEMAS
 
 CHANGE_OPS = ("c", "u", "d")
@@ -29,10 +29,9 @@ def with_verdict(changes: DataFrame) -> DataFrame:
     'bad_op' (not 'c', 'u' or 'd'), 'bad_image' (the needed image is null, is not a JSON
     object, or has no non-null string id).
     """
-    image = parse_object(_image_text())
     known = F.coalesce(F.col("source_table").isin(*SHOP_TABLES), F.lit(False))
     good_op = F.coalesce(F.col("op").isin(*CHANGE_OPS), F.lit(False))
-    staged = changes.withColumn("_image", image)
+    staged = with_parsed_object(changes, _image_text(), "_image")
     has_id = F.coalesce(string_field(F.col("_image"), "id").isNotNull(), F.lit(False))
     reason = (F.when(~known, F.lit("unknown_table"))
                .when(~good_op, F.lit("bad_op"))

@@ -33,7 +33,7 @@ def readings(topic: DataFrame) -> DataFrame:
     Text fields are copied exactly; ``value`` follows the lenient 64-bit rules of
     :func:`tidemark.functions.json.bigint_field`. Copies are not removed here.
     """
-    staged = topic.withColumn("_obj", J.parse_object(F.col("payload"))).where(F.col("_obj").isNotNull())
+    staged = J.with_parsed_object(topic, F.col("payload")).where(F.col("_obj").isNotNull())
     obj = F.col("_obj")
     fields = [(J.bigint_field(obj, n) if n == "value" else J.text_field(obj, n)).alias(n)
               for n in FIELD_NAMES]
@@ -63,7 +63,7 @@ def policy_outcomes(topic: DataFrame) -> DataFrame:
     Not an object: skipped / error / error. A value that cannot convert: ok / error / error.
     A declared field absent (JSON null counts as present): ok / ok / error. Else ok x3.
     """
-    staged = records_once(topic).withColumn("_obj", J.parse_object(F.col("payload")))
+    staged = J.with_parsed_object(records_once(topic), F.col("payload"))
     obj = F.col("_obj")
     raw_value = J.field(obj, "value")
     bad_value = (raw_value.isNotNull() & (J.field_type(obj, "value") != "VOID")
@@ -95,7 +95,7 @@ def ingest_with_policy(topic: DataFrame, fail_on_missing: bool = False,
 
 def timestamp_formats(topic: DataFrame) -> DataFrame:
     """reported_at text read in both accepted layouts (SQL and ISO-8601) as wall-clock time."""
-    staged = records_once(topic).withColumn("_obj", J.parse_object(F.col("payload")))
+    staged = J.with_parsed_object(records_once(topic), F.col("payload"))
     text = J.string_field(F.col("_obj"), "reported_at")
     return (staged.withColumn("_text", text).where(F.col("_text").isNotNull())
             .select(*RECORD_KEY, J.wallclock(F.col("_text"), "sql").alias("as_sql"),
@@ -104,8 +104,7 @@ def timestamp_formats(topic: DataFrame) -> DataFrame:
 
 def dynamic_fields(topic: DataFrame) -> DataFrame:
     """Schemaless read: key fields and value by name plus the sorted top-level field names."""
-    staged = (records_once(topic).withColumn("_obj", J.parse_object(F.col("payload")))
-              .where(F.col("_obj").isNotNull()))
+    staged = J.with_parsed_object(records_once(topic), F.col("payload")).where(F.col("_obj").isNotNull())
     obj = F.col("_obj")
     return staged.select(*RECORD_KEY, "kafka_ts",
                          J.text_field(obj, "resource_id").alias("resource_id"),

@@ -149,3 +149,14 @@ class _BulkSession:
                 return resp.status, json.loads(resp.read() or b"{}")
         except urllib.error.HTTPError as err:
             return err.code, {}
+
+
+class BulkIndex:
+    """Adapter giving a :class:`BulkWriter` the ``write(actions, index, batch)`` shape the
+    streaming jobs use; the versions inside the actions make repeated batches harmless."""
+
+    def __init__(self, writer: BulkWriter):
+        self.writer = writer
+
+    def write(self, actions: DataFrame, index: str, batch: int) -> None:
+        self.writer.write(actions)

@@ -143,3 +143,13 @@ def cdc_ingest_stream(spark: SparkSession, root: str, every_seconds: int = DAY)
     folders = jobs.JobFolders(run, "cdc_ingest")
     drive(lambda: jobs.cdc_ingest_stream(feed.stream(), log_root, folders), feed)
     return jobs.read_log(spark, log_root)
+
+
+def orders_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The orders mirror as a continuous job; the orders_sink documents after the whole log."""
+    return mirror_backfill(spark, root, "orders", "orders_sink")
+
+
+def products_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The products mirror as a continuous job; the products_sink documents."""
+    return mirror_backfill(spark, root, "products", "products_sink")
