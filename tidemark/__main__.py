@@ -46,14 +46,14 @@ def main() -> None:
     run = sub.add_parser("run")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding the landed tables")
-    run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    run.add_argument("--out", required=True, help="new folder to write the result to, as Parquet")
     run.add_argument("--master", default=None)
     args = parser.parse_args()
     if args.cmd == "list":
         print("\n".join(sorted(JOBS)))
         return
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

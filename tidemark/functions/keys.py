@@ -35,6 +35,9 @@ def salt_bucket(text: Column | str, buckets: int = 256) -> Column:
 def java_double_hash_bucket(draw: Column, buckets: int = 256) -> Column:
     """``mod(hash_code(FLOOR(r * 1000)), buckets)`` for a random draw ``r`` in [0, 1).
 
+    ``draw`` must be a column reference, not a random expression: it is used in several
+    branches below.
+
     The hash of a whole double below 2**20 is the high word of its IEEE-754 bits (the low
     word is zero): ((1023 + e) << 20) | (mantissa bits), where e = floor(log2(x)). Zero
     hashes to zero.

@@ -57,40 +57,50 @@ def check_policy(fail_on_missing: bool, ignore_errors: bool) -> None:
         raise ValueError("fail_on_missing and ignore_errors cannot both be set")
 
 
-def policy_outcomes(topic: DataFrame) -> DataFrame:
-    """Per record, its outcome under each ingest policy.
-
-    Not an object: skipped / error / error. A value that cannot convert: ok / error / error.
-    A declared field absent (JSON null counts as present): ok / ok / error. Else ok x3.
-    """
+def _judged(topic: DataFrame) -> DataFrame:
+    """Records once, parsed, with the five fields and the outcome under each policy."""
     staged = J.with_parsed_object(records_once(topic), F.col("payload"))
     obj = F.col("_obj")
-    raw_value = J.field(obj, "value")
-    bad_value = (raw_value.isNotNull() & (J.field_type(obj, "value") != "VOID")
+    bad_value = (J.field(obj, "value").isNotNull() & (J.field_type(obj, "value") != "VOID")
                  & J.bigint_field(obj, "value").isNull())
     missing = F.lit(False)
     for name in FIELD_NAMES:
         missing = missing | ~J.has_field(obj, name)
     not_object = obj.isNull()
-    ignore = F.when(not_object, "skipped").otherwise("ok")
-    default = F.when(not_object | bad_value, "error").otherwise("ok")
-    strict = F.when(not_object | bad_value | missing, "error").otherwise("ok")
-    return staged.select(*RECORD_KEY, ignore.alias("outcome_ignore_errors"),
-                         default.alias("outcome_default"), strict.alias("outcome_fail_on_missing"))
+    fields = [(J.bigint_field(obj, n) if n == "value" else J.text_field(obj, n)).alias(n)
+              for n in FIELD_NAMES]
+    return staged.select(
+        *RECORD_KEY, *fields,
+        F.when(not_object, "skipped").otherwise("ok").alias("outcome_ignore_errors"),
+        F.when(not_object | bad_value, "error").otherwise("ok").alias("outcome_default"),
+        F.when(not_object | bad_value | missing, "error").otherwise("ok").alias("outcome_fail_on_missing"))
+
+
+def policy_outcomes(topic: DataFrame) -> DataFrame:
+    """Per record, its outcome under each ingest policy.
+
+    Not an object: skipped / error / error. A value that cannot convert: ok / error / error.
+    A declared field absent (JSON null counts as present): ok / ok / error. Else ok x3.
+    """
+    return _judged(topic).select(*RECORD_KEY, "outcome_ignore_errors", "outcome_default",
+                                 "outcome_fail_on_missing")
 
 
 def ingest_with_policy(topic: DataFrame, fail_on_missing: bool = False,
                        ignore_errors: bool = False) -> DataFrame:
-    """Read records under one policy; any record whose outcome is 'error' stops the job."""
+    """Read records under one policy; any record whose outcome is 'error' stops the job.
+
+    The options are checked before anything is read; a contradictory pair is rejected.
+    """
     check_policy(fail_on_missing, ignore_errors)
     column = ("outcome_ignore_errors" if ignore_errors else
               "outcome_fail_on_missing" if fail_on_missing else "outcome_default")
-    judged = policy_outcomes(topic).select(*RECORD_KEY, F.col(column).alias("_outcome"))
-    good = lenient_ingest(topic).join(judged, RECORD_KEY)
-    stop = F.raise_error(F.lit(f"record rejected under the {column[8:]} policy"))
-    return (good.where(F.col("_outcome") != "skipped")
-            .withColumn("_outcome", F.when(F.col("_outcome") == "error", stop).otherwise(F.col("_outcome")))
-            .drop("_outcome"))
+    outcome = F.col(column)
+    stop = F.raise_error(F.concat(F.lit(f"record rejected under the {column[8:]} policy: "),
+                                  F.col("kafka_partition").cast("string"), F.lit("/"),
+                                  F.col("kafka_offset").cast("string")))
+    keep = F.when(outcome == "error", stop).otherwise(outcome == "ok")
+    return _judged(topic).where(keep).select(*RECORD_KEY, *FIELD_NAMES)
 
 
 def timestamp_formats(topic: DataFrame) -> DataFrame:

@@ -93,7 +93,10 @@ def user_spend_published(matched: DataFrame, seed: int = 1) -> DataFrame:
     and the surviving partial is the user's whole spend. Among several buckets, the one
     holding the user's latest line (highest item id text) is taken as the last written.
     """
-    salted = matched.withColumn("bucket", java_double_hash_bucket(F.rand(seed)))
+    # the draw gets its own column: referenced from several branches of one expression,
+    # a random function would be drawn separately in each.
+    salted = (matched.withColumn("_draw", F.rand(seed))
+              .withColumn("bucket", java_double_hash_bucket(F.col("_draw"))))
     partials = (salted.groupBy("user_id", "bucket")
                 .agg(F.sum("price").alias("price1"), F.max("item_id").alias("_last_item")))
     return (partials.groupBy("user_id")

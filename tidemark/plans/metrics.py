@@ -67,8 +67,9 @@ def metric_window_documents(spark: SparkSession, root: str,
 
 
 def land_topic_once(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the topic with every record exactly once; return the table read back."""
+    """Write the topic with every record exactly once to a new folder ``out``; return the
+    table read back."""
     from tidemark.session import run_folder
     out = out or run_folder(spark, "metric_ingest_dedup")
-    M.records_once(topic(spark, root)).write.mode("overwrite").parquet(out)
+    M.records_once(topic(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

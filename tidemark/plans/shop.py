@@ -173,8 +173,8 @@ def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_compacted_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the compacted log (with row images) partitioned by table; return (source_table,
-    id, op, seq) read back from it. Later runs start from this table."""
+    """Write the compacted log (with row images) partitioned by table to a new folder
+    ``out``; return (source_table, id, op, seq) read back. Later runs start from it."""
     from tidemark.session import run_folder
     out = out or run_folder(spark, "changelog_compaction")
     s = shop(spark, root)
@@ -183,5 +183,5 @@ def write_compacted_log(spark: SparkSession, root: str, out: str | None = None)
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    table.write.mode("overwrite").partitionBy("source_table").parquet(out)
+    table.write.mode("errorifexists").partitionBy("source_table").parquet(out)
     return spark.read.parquet(out).select("source_table", "id", "op", "seq")

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 
 class ParquetTarget:
-    """Tables as Parquet folders under ``root``; each file holds at most one batch."""
+    """Tables as Parquet folders under ``root``; each file holds at most one batch.
+
+    A table folder that already exists is never replaced: the load fails instead.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, table: str, batch_rows: int) -> None:
-        (df.write.mode("overwrite").option("maxRecordsPerFile", batch_rows)
+        (df.write.mode("errorifexists").option("maxRecordsPerFile", batch_rows)
          .parquet(f"{self.root}/{table}"))
 
     def read(self, table: str) -> DataFrame:

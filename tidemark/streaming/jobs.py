@@ -6,7 +6,8 @@ with overwrite, so a batch that is redone after a failure or restart replaces it
 and changes nothing else. Index writes carry versions (the change seq for mirrors, the
 batch number for views), so a late or repeated write never replaces a newer document. Each
 job keeps its checkpoint in its own folder under a caller-given root; checkpoints are kept
-when a job stops, and a restart resumes after the last committed batch.
+when a job stops, and a restart resumes after the last committed batch. The only folders a
+job ever replaces are these batch folders inside its own state and index folders.
 """
 
 from __future__ import annotations
