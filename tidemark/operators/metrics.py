@@ -23,7 +23,11 @@ FIELD_NAMES = [name for name, _ in METRIC_FIELDS]
 
 
 def records_once(topic: DataFrame) -> DataFrame:
-    """Every record exactly once (one shuffle on the record's place)."""
+    """Every record exactly once (one shuffle on the record's place).
+
+    Copies of a record are identical, so jobs parse first and de-duplicate the narrow
+    parsed rows: only the columns a job keeps cross the shuffle.
+    """
     return topic.dropDuplicates(RECORD_KEY)
 
 
@@ -59,7 +63,7 @@ def check_policy(fail_on_missing: bool, ignore_errors: bool) -> None:
 
 def _judged(topic: DataFrame) -> DataFrame:
     """Records once, parsed, with the five fields and the outcome under each policy."""
-    staged = J.with_parsed_object(records_once(topic), F.col("payload"))
+    staged = J.with_parsed_object(topic, F.col("payload"))
     obj = F.col("_obj")
     bad_value = (J.field(obj, "value").isNotNull() & (J.field_type(obj, "value") != "VOID")
                  & J.bigint_field(obj, "value").isNull())
@@ -69,11 +73,12 @@ def _judged(topic: DataFrame) -> DataFrame:
     not_object = obj.isNull()
     fields = [(J.bigint_field(obj, n) if n == "value" else J.text_field(obj, n)).alias(n)
               for n in FIELD_NAMES]
-    return staged.select(
+    judged = staged.select(
         *RECORD_KEY, *fields,
         F.when(not_object, "skipped").otherwise("ok").alias("outcome_ignore_errors"),
         F.when(not_object | bad_value, "error").otherwise("ok").alias("outcome_default"),
         F.when(not_object | bad_value | missing, "error").otherwise("ok").alias("outcome_fail_on_missing"))
+    return records_once(judged)
 
 
 def policy_outcomes(topic: DataFrame) -> DataFrame:
@@ -105,22 +110,22 @@ def ingest_with_policy(topic: DataFrame, fail_on_missing: bool = False,
 
 def timestamp_formats(topic: DataFrame) -> DataFrame:
     """reported_at text read in both accepted layouts (SQL and ISO-8601) as wall-clock time."""
-    staged = J.with_parsed_object(records_once(topic), F.col("payload"))
+    staged = J.with_parsed_object(topic, F.col("payload"))
     text = J.string_field(F.col("_obj"), "reported_at")
-    return (staged.withColumn("_text", text).where(F.col("_text").isNotNull())
-            .select(*RECORD_KEY, J.wallclock(F.col("_text"), "sql").alias("as_sql"),
-                    J.wallclock(F.col("_text"), "iso").alias("as_iso")))
+    texts = records_once(staged.select(*RECORD_KEY, text.alias("_text")).where(F.col("_text").isNotNull()))
+    return texts.select(*RECORD_KEY, J.wallclock(F.col("_text"), "sql").alias("as_sql"),
+                        J.wallclock(F.col("_text"), "iso").alias("as_iso"))
 
 
 def dynamic_fields(topic: DataFrame) -> DataFrame:
     """Schemaless read: key fields and value by name plus the sorted top-level field names."""
-    staged = J.with_parsed_object(records_once(topic), F.col("payload")).where(F.col("_obj").isNotNull())
+    staged = J.with_parsed_object(topic, F.col("payload")).where(F.col("_obj").isNotNull())
     obj = F.col("_obj")
-    return staged.select(*RECORD_KEY, "kafka_ts",
-                         J.text_field(obj, "resource_id").alias("resource_id"),
-                         J.text_field(obj, "metric").alias("metric"),
-                         J.bigint_field(obj, "value").alias("value"),
-                         F.array_sort(F.json_object_keys(F.col("payload"))).alias("field_names"))
+    return records_once(staged.select(*RECORD_KEY, "kafka_ts",
+                                      J.text_field(obj, "resource_id").alias("resource_id"),
+                                      J.text_field(obj, "metric").alias("metric"),
+                                      J.bigint_field(obj, "value").alias("value"),
+                                      F.array_sort(F.json_object_keys(F.col("payload"))).alias("field_names")))
 
 
 def document_ids(topic: DataFrame) -> DataFrame:

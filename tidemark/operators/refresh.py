@@ -83,16 +83,17 @@ def daily_changes(intervals: DataFrame, key: str, value: str | None) -> DataFram
     ``value`` names the summed column (sum semantics: null when every summed value is null),
     or None to count lines. 'upsert' carries the new amount; 'delete' a null amount.
     """
-    amount = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(1)
+    amount = (F.coalesce(F.col(value), F.lit(0)) if value else F.lit(1)).cast("bigint")
     valued = F.col(value).isNotNull().cast("bigint") if value else F.lit(1).cast("bigint")
-    plus = intervals.select(F.col(key).alias("_key"), F.col("valid_from").alias("_day"),
-                            F.lit(1).cast("bigint").alias("_n"), amount.cast("bigint").alias("_a"),
-                            valued.alias("_v"))
-    minus = (intervals.where(F.col("valid_to") < _after_all())
-             .select(F.col(key).alias("_key"), F.col("valid_to").alias("_day"),
-                     F.lit(-1).cast("bigint").alias("_n"), (-amount).cast("bigint").alias("_a"),
-                     (-valued).alias("_v")))
-    per_day = (plus.unionByName(minus).groupBy("_key", "_day")
+    # each interval is one pass: +contribution on its first day, -contribution on its end
+    events = F.array(
+        F.struct(F.col("valid_from").alias("_day"), F.lit(1).cast("bigint").alias("_n"),
+                 amount.alias("_a"), valued.alias("_v")),
+        F.struct(F.col("valid_to").alias("_day"), F.lit(-1).cast("bigint").alias("_n"),
+                 (-amount).alias("_a"), (-valued).alias("_v")))
+    moves = (intervals.select(F.col(key).alias("_key"), F.explode(events).alias("_e"))
+             .select("_key", "_e.*").where(F.col("_day") < _after_all()))
+    per_day = (moves.groupBy("_key", "_day")
                .agg(F.sum("_n").alias("_dn"), F.sum("_a").alias("_da"), F.sum("_v").alias("_dv")))
     w = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = (per_day.withColumn("_n", F.sum("_dn").over(w))

@@ -42,3 +42,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return b"".join(chunks).decode("utf-8")
     finally:
         stream.close()
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]

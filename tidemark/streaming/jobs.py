@@ -189,6 +189,7 @@ class ViewStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.folders.state
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         items_b = cl.decode_changes(batch, "order_items").select("id", "op", "seq", *ITEM_COLS[1:])
         orders_b = cl.decode_changes(batch, "orders").select("id", "op", "seq", *ORDER_COLS[1:])
         items_b.write.mode("overwrite").parquet(f"{state}/items/batch={batch_id}")
@@ -206,7 +207,6 @@ class ViewStream:
                    .unionByName(line_vers.select(F.col("new.order_id").alias("order_id")))
                    .where(F.col("order_id").isNotNull()).distinct()
                    .persist(StorageLevel.MEMORY_AND_DISK))
-        touched.count()
         touched_ids = touched.select(F.col("order_id").alias("id"))
 
         candidates = (self.snap_items.join(touched, "order_id", "left_semi").select("id")
@@ -233,11 +233,11 @@ class ViewStream:
                .select(deltas["g"],
                        (F.coalesce(F.col("o.n"), F.lit(0)) + F.col("dn")).alias("n"),
                        (F.coalesce(F.col("o.total"), F.lit(0)) + F.col("dt")).alias("total"),
-                       (F.coalesce(F.col("o.valued"), F.lit(0)) + F.col("dv")).alias("valued")))
+                       (F.coalesce(F.col("o.valued"), F.lit(0)) + F.col("dv")).alias("valued"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
         new.write.mode("overwrite").parquet(f"{state}/totals/batch={version}")
-        fresh = self._read("totals").where(F.col("batch") == version)
-        self.index.write(self._actions(fresh, version), self.spec.index, version)
-        for frame in (touched, lines, orders):
+        self.index.write(self._actions(new, version), self.spec.index, version)
+        for frame in (new, touched, lines, orders, batch):
             frame.unpersist()
 
     def start(self, changes: DataFrame) -> StreamingQuery:
