@@ -55,16 +55,22 @@ def user_spend_buckets(matched: DataFrame, buckets: int = SALT_BUCKETS) -> DataF
             .select(F.col("user_id").alias("id"), "bucket", "price1"))
 
 
+def product_sales_buckets(matched: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """(id, bucket, quantity): per product the matched lines in each salt bucket, the
+    partial counts the two-stage job merges."""
+    return (with_salt(matched, "item_id", buckets)
+            .groupBy("product_id", "bucket").agg(F.count(F.lit(1)).alias("quantity"))
+            .select(F.col("product_id").alias("id"), "bucket", "quantity"))
+
+
 def salted_product_sales(matched: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Product sales in two stages: counts per (product, bucket), then merged per product.
 
     Equals :func:`product_sales` exactly; the salt only spreads a hot product's first
     stage over ``buckets`` groups.
     """
-    partial = (with_salt(matched, "item_id", buckets)
-               .groupBy("product_id", "bucket").agg(F.count(F.lit(1)).alias("partial")))
-    return (partial.groupBy("product_id").agg(F.sum("partial").alias("quantity"))
-            .select(F.col("product_id").alias("id"), "quantity"))
+    partial = product_sales_buckets(matched, buckets)
+    return partial.groupBy("id").agg(F.sum("quantity").alias("quantity"))
 
 
 def product_sales_cross(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changelog as cl
-from tidemark.operators import views
+from tidemark.operators import refresh, views
 from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, VIEW_ORDER_ITEMS
+from tidemark.session import run_folder
 from tidemark.sources.shop import ParquetShop, conform
 
 
@@ -105,6 +106,10 @@ def user_spend_buckets(spark: SparkSession, root: str) -> DataFrame:
     return views.user_spend_buckets(current_matched(spark, root))
 
 
+def product_sales_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return views.product_sales_buckets(current_matched(spark, root))
+
+
 def salted_product_sales(spark: SparkSession, root: str) -> DataFrame:
     return views.salted_product_sales(current_matched(spark, root))
 
@@ -146,7 +151,6 @@ def products_changelog(spark: SparkSession, root: str) -> DataFrame:
 # ---- day-by-day refresh ------------------------------------------------------------------------
 
 def _refresh_intervals(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import refresh
     s = shop(spark, root)
     changes = s.changes()
     item_cols = ["id", "product_id", "order_id", "price"]
@@ -160,14 +164,12 @@ def _refresh_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def user_spend_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival day, the upserts and deletes that move the user spend index forward."""
-    from tidemark.operators import refresh
     out = refresh.daily_changes(_refresh_intervals(spark, root), "user_id", "price")
     return out.withColumnRenamed("amount", "price1")
 
 
 def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival day, the upserts and deletes that move the product sales index forward."""
-    from tidemark.operators import refresh
     out = refresh.daily_changes(_refresh_intervals(spark, root), "product_id", None)
     return out.withColumnRenamed("amount", "quantity")
 
@@ -175,7 +177,6 @@ def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 def write_compacted_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the compacted log (with row images) partitioned by table to a new folder
     ``out``; return (source_table, id, op, seq) read back. Later runs start from it."""
-    from tidemark.session import run_folder
     out = out or run_folder(spark, "changelog_compaction")
     s = shop(spark, root)
     changes = s.changes()

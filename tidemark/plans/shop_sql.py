@@ -98,6 +98,11 @@ FROM matched GROUP BY 1, 2"""
 
 SALTED_PRODUCT_SALES_SQL = PRODUCT_SALES_SQL
 
+PRODUCT_SALES_BUCKETS_SQL = _MATCHED_CTES + """
+SELECT product_id AS id, CAST(('0x' || substr(md5(item_id), 1, 8))::BIGINT % 256 AS INTEGER) AS bucket,
+       COUNT(*) AS quantity
+FROM matched GROUP BY 1, 2"""
+
 PRODUCT_SALES_CROSS_SQL = (f"WITH {VALID_CHANGES_CTE},"
                            f"{_mirror_cte('orders', ['id'])},"
                            f"{_mirror_cte('order_items', ['id', 'product_id', 'order_id'])}" + """

@@ -108,13 +108,14 @@ def user_spend_stream_with_restarts(spark: SparkSession, root: str, stop_every:
     return view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
 
 
-def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DAY) -> DataFrame:
+def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DAY,
+                         keys: tuple[str, ...] = ("resource_id",)) -> DataFrame:
     """Latest reading per resource as records stream in; the test_sink documents."""
     run = run_folder(spark, "metric_latest_stream")
     index = ParquetIndex(spark, f"{run}/index")
     feed = FileFeed(spark, topic(spark, root), "kafka_ts", every_seconds, f"{run}/topic")
     folders = jobs.JobFolders(run, "metric_latest")
-    drive(lambda: jobs.metric_latest_stream(feed.stream(), index, folders), feed)
+    drive(lambda: jobs.metric_latest_stream(feed.stream(), index, folders, keys=list(keys)), feed)
     schema = T.StructType([T.StructField(n, t) for n, t in
                            [("resource", T.StringType()), ("resource_id", T.StringType()),
                             ("metric", T.StringType()), ("value", T.LongType()),
@@ -122,6 +123,12 @@ def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DA
     return index.rows("test_sink", schema)
 
 
+def metric_latest_per_metric_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading per (resource_id, metric) as records stream in; document ids are
+    'resource_id$metric' with null parts written 'n/a'."""
+    return metric_latest_stream(spark, root, keys=("resource_id", "metric"))
+
+
 def metric_window_fold_stream(spark: SparkSession, root: str, every_seconds: int = DAY) -> DataFrame:
     """Windows folded as the topic streams in, closed by event time with a 1-hour delay."""
     run = run_folder(spark, "metric_window_fold_stream")
