@@ -58,3 +58,11 @@ def test_bulk_load_batches(spark):
     bulk_load(spark, {"users": df}, ParquetTarget(spark, root), {"users": 10_000})
     files = spark.read.parquet(f"{root}/users").select(F.input_file_name().alias("f")).groupBy("f").count()
     assert max(r["count"] for r in files.collect()) <= 10_000
+
+
+def test_generated_shop_loads_every_table(spark, sf_small):
+    report = {r["table_name"]: r["rows"] for r in generate.load_generated_shop(spark, sf_small).collect()}
+    assert report["products"] == 4
+    assert report["users"] == spark.read.parquet(f"{sf_small}/shop_users.parquet").count()
+    assert report["order_items"] == spark.read.parquet(f"{sf_small}/shop_order_items.parquet").count()
+    assert set(report) == {"users", "products", "orders", "order_items"}

@@ -91,3 +91,14 @@ def test_cdc_ingest_stream(spark, sf_odd):
         part = shop.cdc_changelog(spark, sf_odd, t).selectExpr(f"'{t}' AS source_table", "id", "seq", "op", "ts")
         want = part if want is None else want.unionByName(part)
     _same(got, want, ["source_table", "id", "seq", "op", "ts"])
+
+
+def test_keyed_user_spend_with_restarts(spark, sf_odd):
+    got = backfill.keyed_view_backfill(spark, sf_odd, jobs.USER_SPEND, every_seconds=2 * backfill.DAY,
+                                       stop_every=3, name="keyed-restart-test")
+    _same(got, shop.user_spend(spark, sf_odd), ["id", "price1"])
+
+
+def test_keyed_product_sales(spark, sf_small):
+    got = backfill.keyed_view_backfill(spark, sf_small, jobs.PRODUCT_SALES)
+    _same(got, shop.product_sales(spark, sf_small), ["id", "quantity"])

@@ -44,3 +44,17 @@ def bulk_load_shop_tables(spark: SparkSession, root: str, target=None) -> DataFr
     target = target or ParquetTarget(spark, run_folder(spark, "bulk_load"))
     tables = {t: spark.read.parquet(shop.path(t)) for t in ("products", "users", "orders", "order_items")}
     return bulk_load(spark, tables, target, BATCH_ROWS)
+
+
+def load_generated_shop(spark: SparkSession, root: str, target=None, seed: int = 0) -> DataFrame:
+    """Generate users, the catalogue, orders and order lines sized like the landed shop and
+    load them into tables users, products, orders and order_items in fixed-size batches;
+    report (table_name, rows) after checking each target against its source."""
+    target = target or ParquetTarget(spark, run_folder(spark, "generated_shop"))
+    tables = {
+        "users": users_like(spark, root, seed),
+        "products": G.products(spark),
+        "orders": orders_like(spark, root, seed),
+        "order_items": order_items_like(spark, root, seed),
+    }
+    return bulk_load(spark, tables, target, BATCH_ROWS)

@@ -49,9 +49,20 @@ def run_mirror(spark: SparkSession, database: JdbcShop, kafka: str, changes_topi
     return jobs.mirror_stream(changes, table, index, name, jobs.JobFolders(checkpoint_root, job))
 
 
+def run_keyed_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
+                   spec: jobs.ViewSpec, index_host: str, checkpoint_root: str) -> list[StreamingQuery]:
+    """Maintain ``spec`` (jobs.USER_SPEND or jobs.PRODUCT_SALES) on keyed state: three
+    chained queries whose micro-batches cost what their changes touch."""
+    from tidemark.streaming.keyed_views import KeyedView
+    view = KeyedView(spark, spec, _index(index_host, spec.name), jobs.JobFolders(checkpoint_root, spec.name))
+    view.load_snapshot(database.snapshot("order_items"), database.snapshot("orders"))
+    return view.start(changes_from_kafka(spark, kafka, changes_topic))
+
+
 def run_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
              spec: jobs.ViewSpec, index_host: str, checkpoint_root: str) -> StreamingQuery:
-    """Maintain ``spec`` (jobs.USER_SPEND or jobs.PRODUCT_SALES) continuously."""
+    """Maintain ``spec`` with one query that stores each batch's changes and recomputes
+    the touched groups by deltas (see :class:`tidemark.streaming.jobs.ViewStream`)."""
     folders = jobs.JobFolders(checkpoint_root, spec.name)
     view = jobs.ViewStream(spark, spec, database.snapshot("order_items"), database.snapshot("orders"),
                            _index(index_host, spec.name), folders)

@@ -93,19 +93,21 @@ def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_sec
 
 
 def user_spend_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Spend per user maintained continuously; the user_prices_sink documents at the end."""
-    return view_backfill(spark, root, jobs.USER_SPEND)
+    """Spend per user maintained continuously on keyed state; the user_prices_sink
+    documents at the end."""
+    return keyed_view_backfill(spark, root, jobs.USER_SPEND)
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sold lines per product maintained continuously; the products_sale_sink documents."""
-    return view_backfill(spark, root, jobs.PRODUCT_SALES)
+    """Sold lines per product maintained continuously on keyed state; the
+    products_sale_sink documents at the end."""
+    return keyed_view_backfill(spark, root, jobs.PRODUCT_SALES)
 
 
 def user_spend_stream_with_restarts(spark: SparkSession, root: str, stop_every: int = 3) -> DataFrame:
     """The spend view stopped after every ``stop_every`` batches and resumed from its
-    checkpoint each time; ends with the same documents as an uninterrupted run."""
-    return view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
+    checkpoints each time; ends with the same documents as an uninterrupted run."""
+    return keyed_view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
 
 
 def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DAY,
@@ -160,3 +162,35 @@ def orders_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
 def products_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
     """The products mirror as a continuous job; the products_sink documents."""
     return mirror_backfill(spark, root, "products", "products_sink")
+
+
+def keyed_view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec,
+                        every_seconds: int = DAY, stop_every: int | None = None,
+                        name: str | None = None) -> DataFrame:
+    """Replay the change log through the keyed-state form of a view (see
+    :mod:`tidemark.streaming.keyed_views`) and return the index documents at the end."""
+    from tidemark.streaming.keyed_views import KeyedView, catch_up
+    shop = ParquetShop(spark, root)
+    run = run_folder(spark, name or f"{spec.name}_keyed")
+    index = ParquetIndex(spark, f"{run}/index")
+    feed = FileFeed(spark, shop.changes(), "arrived_at", every_seconds, f"{run}/changes")
+    view = KeyedView(spark, spec, index, jobs.JobFolders(run, spec.name))
+    view.load_snapshot(shop.snapshot("order_items"), shop.snapshot("orders"))
+    queries = view.start(feed.stream())
+    pushes = 0
+    try:
+        catch_up(queries)
+        while not feed.done:
+            feed.push()
+            catch_up(queries)
+            pushes += 1
+            if stop_every and pushes % stop_every == 0 and not feed.done:
+                for q in queries:
+                    q.stop()
+                queries = view.start(feed.stream())
+        catch_up(queries)
+    finally:
+        for q in queries:
+            q.stop()
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(spec.value, T.LongType())])
+    return index.rows(spec.index, schema)

@@ -1,0 +1,214 @@
+"""Maintained views on keyed state: each micro-batch costs what its changes touch.
+
+Three chained streaming queries, each holding its state in the state store (RocksDB), keep a
+join-and-aggregate view's index up to date:
+
+1. *lines*, keyed by line id, keep each line's deciding version (highest seq) and turn a
+   change into events "remove the old version from its order" / "add the new version to
+   its order"; a late change with a lower seq changes nothing.
+2. *orders*, keyed by order id, keep the order's deciding version and the lines currently
+   in it; line events and order changes become signed per-group deltas (line count, summed
+   total, count of non-null summed values) only while the order exists. A line that arrives
+   before its order starts counting when the order does; an order that moves to another
+   buyer moves all its lines.
+3. *totals* sum the deltas per group in a streaming aggregate and upsert (or delete) the
+   group's document, versioned by the batch.
+
+The snapshot enters as the first events (op 'r', seq 0). Queries 1 and 2 append their
+events to folders under the job's state folder, which the next query reads as a stream.
+Deltas telescope, so after all three have caught up the index equals the view over the
+snapshot plus the changes so far. Python runs once per key and batch inside the stateful
+operators; everything else stays in the JVM.
+"""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidemark.operators import changelog as cl
+from tidemark.sinks.documents import keyed_actions
+from tidemark.sinks.index import ParquetIndex
+from tidemark.streaming.jobs import JobFolders, ViewSpec
+
+# The stateful functions below run in Python workers; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINE_INPUT = "id string, op string, seq long, product_id string, order_id string, price long"
+ORDER_INPUT = "id string, op string, seq long, user_id string"
+LINE_EVENT = "order_id string, item_id string, product_id string, price long, sign int, seq long"
+DELTA = "g string, dn long, dt long, dv long"
+
+LINE_STATE = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("live", T.BooleanType()),
+    T.StructField("order_id", T.StringType()), T.StructField("product_id", T.StringType()),
+    T.StructField("price", T.LongType())])
+ORDER_STATE = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("live", T.BooleanType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("lines", T.ArrayType(T.StructType([
+        T.StructField("item_id", T.StringType()), T.StructField("product_id", T.StringType()),
+        T.StructField("price", T.LongType())])))])
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
+
+
+def route_lines(key, batches, state):
+    """Per line id: emit remove/add events when a higher seq decides the line."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    last = rows.sort_values("seq").iloc[-1]
+    old = state.get if state.exists else None
+    if old is not None and int(last["seq"]) <= old[0]:
+        return
+    live = last["op"] != "d"
+    new = (int(last["seq"]), bool(live), _none(last["order_id"]), _none(last["product_id"]),
+           None if _none(last["price"]) is None else int(last["price"]))
+    state.update(new)
+    item = key[0]
+    if old is not None and old[1] and live and tuple(old[2:]) == new[2:]:
+        return
+    events = []
+    if old is not None and old[1] and old[2] is not None:
+        events.append((old[2], item, old[3], old[4], -1, new[0]))
+    if live and new[2] is not None:
+        events.append((new[2], item, new[3], new[4], 1, new[0]))
+    if events:
+        yield pd.DataFrame(events, columns=["order_id", "item_id", "product_id", "price", "sign", "seq"])
+
+
+def _contributions(live, user_id, lines, key):
+    out: dict = {}
+    if not live:
+        return out
+    for item_id, product_id, price in lines:
+        g = user_id if key == "user_id" else product_id
+        n, t, v = out.get(g, (0, 0, 0))
+        out[g] = (n + 1, t + (price or 0), v + (0 if price is None else 1))
+    return out
+
+
+def combiner(key_column: str):
+    """Per order id: apply line events and order changes, emit per-group deltas."""
+    def combine(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            seq, live, user_id, lines = state.get
+            lines = [tuple(x) for x in lines]
+        else:
+            seq, live, user_id, lines = -1, False, None, []
+        before = _contributions(live, user_id, lines, key_column)
+        current = {item: (item, product, price) for item, product, price in lines}
+        events = rows[rows["kind"] == "line"].sort_values(["seq", "sign"])
+        for ev in events.itertuples(index=False):
+            if ev.sign < 0:
+                current.pop(ev.item_id, None)
+            else:
+                price = _none(ev.price)
+                current[ev.item_id] = (ev.item_id, _none(ev.product_id), None if price is None else int(price))
+        orders = rows[rows["kind"] == "order"]
+        if len(orders):
+            last = orders.sort_values("seq").iloc[-1]
+            if int(last["seq"]) > seq:
+                seq, live, user_id = int(last["seq"]), last["op"] != "d", _none(last["user_id"])
+        lines = list(current.values())
+        state.update((seq, bool(live), user_id, lines))
+        after = _contributions(live, user_id, lines, key_column)
+        deltas = []
+        for g in set(before) | set(after):
+            b, a = before.get(g, (0, 0, 0)), after.get(g, (0, 0, 0))
+            if a != b:
+                deltas.append((g, a[0] - b[0], a[1] - b[1], a[2] - b[2]))
+        if deltas:
+            yield pd.DataFrame(deltas, columns=["g", "dn", "dt", "dv"])
+    return combine
+
+
+@dataclass
+class KeyedView:
+    """The three queries of one view, sharing a job folder."""
+    spark: SparkSession
+    spec: ViewSpec
+    index: ParquetIndex
+    folders: JobFolders
+
+    def _path(self, name: str) -> str:
+        return f"{self.folders.state}/{name}"
+
+    def _ckpt(self, name: str) -> str:
+        return f"{self.folders.checkpoint}/{name}"
+
+    def load_snapshot(self, items: DataFrame, orders: DataFrame) -> None:
+        """Write the snapshot as the first events of the line and order streams.
+
+        Call it once before the first start. Calling it again is harmless: snapshot events
+        carry seq 0, which never beats a stored version.
+        """
+        (items.select("id", F.lit("r").alias("op"), F.lit(0).cast("bigint").alias("seq"),
+                      "product_id", "order_id", "price")
+         .write.mode("overwrite").parquet(self._path("line_input/snapshot")))
+        (orders.select("id", F.lit("r").alias("op"), F.lit(0).cast("bigint").alias("seq"), "user_id")
+         .write.mode("overwrite").parquet(self._path("order_input/snapshot")))
+
+    def start(self, changes: DataFrame) -> list[StreamingQuery]:
+        spark = self.spark
+        line_in = (spark.readStream.schema(LINE_INPUT).parquet(self._path("line_input/*"))
+                   .unionByName(cl.decode_changes(changes, "order_items")
+                                .select("id", "op", "seq", "product_id", "order_id", "price")))
+        lines_q = (line_in.groupBy("id")
+                   .applyInPandasWithState(route_lines, LINE_EVENT, LINE_STATE, "append",
+                                           GroupStateTimeout.NoTimeout)
+                   .writeStream.format("parquet").outputMode("append")
+                   .option("path", self._path("line_events"))
+                   .option("checkpointLocation", self._ckpt("lines")).start())
+
+        line_ev = spark.readStream.schema(LINE_EVENT).parquet(self._path("line_events"))
+        order_in = (spark.readStream.schema(ORDER_INPUT).parquet(self._path("order_input/*"))
+                    .unionByName(cl.decode_changes(changes, "orders").select("id", "op", "seq", "user_id")))
+        unified = (line_ev.select("order_id", F.lit("line").alias("kind"), "item_id", "product_id",
+                                  "price", "sign", "seq", F.lit(None).cast("string").alias("op"),
+                                  F.lit(None).cast("string").alias("user_id"))
+                   .unionByName(order_in.select(F.col("id").alias("order_id"), F.lit("order").alias("kind"),
+                                                F.lit(None).cast("string").alias("item_id"),
+                                                F.lit(None).cast("string").alias("product_id"),
+                                                F.lit(None).cast("bigint").alias("price"),
+                                                F.lit(0).alias("sign"), "seq", "op", "user_id")))
+        orders_q = (unified.groupBy("order_id")
+                    .applyInPandasWithState(combiner(self.spec.key), DELTA, ORDER_STATE, "append",
+                                            GroupStateTimeout.NoTimeout)
+                    .writeStream.format("parquet").outputMode("append")
+                    .option("path", self._path("deltas"))
+                    .option("checkpointLocation", self._ckpt("orders")).start())
+
+        totals = (spark.readStream.schema(DELTA).parquet(self._path("deltas"))
+                  .groupBy("g").agg(F.sum("dn").alias("n"), F.sum("dt").alias("total"),
+                                    F.sum("dv").alias("valued")))
+        spec, index = self.spec, self.index
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            value = F.when(F.col("valued") > 0, F.col("total")) if spec.summed else F.col("n")
+            rows = batch.select(F.col("g").alias("id"), value.cast("bigint").alias(spec.value),
+                                F.when(F.col("n") > 0, "u").otherwise("d").alias("_op"))
+            actions = keyed_actions(rows, spec.index, ["id"], ["id", spec.value],
+                                    version=F.lit(batch_id + 1), op=F.col("_op"))
+            index.write(actions, spec.index, batch_id + 1)
+
+        totals_q = (totals.writeStream.outputMode("update").foreachBatch(publish)
+                    .option("checkpointLocation", self._ckpt("totals")).start())
+        return [lines_q, orders_q, totals_q]
+
+
+def catch_up(queries: list[StreamingQuery]) -> None:
+    """Let each query in the chain process everything its input holds, in order."""
+    for q in queries:
+        q.processAllAvailable()
