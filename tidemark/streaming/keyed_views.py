@@ -6,9 +6,10 @@ join-and-aggregate view's index up to date:
 1. *lines*, keyed by line id, keep each line's deciding version (highest seq) and turn a
    change into events "remove the old version from its order" / "add the new version to
    its order"; a late change with a lower seq changes nothing.
-2. *orders*, keyed by order id, keep the order's deciding version and the lines currently
-   in it; line events and order changes become signed per-group deltas (line count, summed
-   total, count of non-null summed values) only while the order exists. A line that arrives
+2. *orders*, keyed by order id, keep the order's deciding version and running totals of
+   the lines currently in it (per product for product views); line events and order changes
+   become signed per-group deltas (line count, summed total, count of non-null summed
+   values) only while the order exists. Adds and removals commute, so events need no order. A line that arrives
    before its order starts counting when the order does; an order that moves to another
    buyer moves all its lines.
 3. *totals* sum the deltas per group in a streaming aggregate and upsert (or delete) the
@@ -52,12 +53,15 @@ LINE_STATE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("live", T.BooleanType()),
     T.StructField("order_id", T.StringType()), T.StructField("product_id", T.StringType()),
     T.StructField("price", T.LongType())])
+# Per order: its deciding version and the running totals of the lines currently in it,
+# split by the line's own group column (product for product views, one part otherwise), so
+# the state stays small however many lines an order has.
 ORDER_STATE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("live", T.BooleanType()),
     T.StructField("user_id", T.StringType()),
-    T.StructField("lines", T.ArrayType(T.StructType([
-        T.StructField("item_id", T.StringType()), T.StructField("product_id", T.StringType()),
-        T.StructField("price", T.LongType())])))])
+    T.StructField("parts", T.ArrayType(T.StructType([
+        T.StructField("part", T.StringType()), T.StructField("n", T.LongType()),
+        T.StructField("total", T.LongType()), T.StructField("valued", T.LongType())])))])
 
 
 def _none(v):
@@ -87,43 +91,46 @@ def route_lines(key, batches, state):
         yield pd.DataFrame(events, columns=["order_id", "item_id", "product_id", "price", "sign", "seq"])
 
 
-def _contributions(live, user_id, lines, key):
-    out: dict = {}
+def _contributions(live, user_id, parts, key):
+    """Group contributions of an order's lines: nothing unless the order exists."""
     if not live:
-        return out
-    for item_id, product_id, price in lines:
-        g = user_id if key == "user_id" else product_id
-        n, t, v = out.get(g, (0, 0, 0))
-        out[g] = (n + 1, t + (price or 0), v + (0 if price is None else 1))
-    return out
+        return {}
+    if key == "user_id":
+        n = sum(p[1] for p in parts.values())
+        if n == 0:
+            return {}
+        return {user_id: (n, sum(p[2] for p in parts.values()), sum(p[3] for p in parts.values()))}
+    return {g: tuple(p[1:]) for g, p in parts.items() if p[1] != 0}
 
 
 def combiner(key_column: str):
     """Per order id: apply line events and order changes, emit per-group deltas."""
+    by_product = key_column == "product_id"
+
     def combine(key, batches, state):
         rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            seq, live, user_id, lines = state.get
-            lines = [tuple(x) for x in lines]
+            seq, live, user_id, stored = state.get
+            parts = {p[0]: tuple(p) for p in stored}
         else:
-            seq, live, user_id, lines = -1, False, None, []
-        before = _contributions(live, user_id, lines, key_column)
-        current = {item: (item, product, price) for item, product, price in lines}
-        events = rows[rows["kind"] == "line"].sort_values(["seq", "sign"])
+            seq, live, user_id, parts = -1, False, None, {}
+        before = _contributions(live, user_id, parts, key_column)
+        events = rows[rows["kind"] == "line"]
         for ev in events.itertuples(index=False):
-            if ev.sign < 0:
-                current.pop(ev.item_id, None)
-            else:
-                price = _none(ev.price)
-                current[ev.item_id] = (ev.item_id, _none(ev.product_id), None if price is None else int(price))
+            part = _none(ev.product_id) if by_product else ""
+            price = _none(ev.price)
+            sign = int(ev.sign)
+            _, n, total, valued = parts.get(part, (part, 0, 0, 0))
+            parts[part] = (part, n + sign, total + sign * int(price or 0),
+                           valued + (0 if price is None else sign))
+        parts = {g: p for g, p in parts.items() if p[1] != 0}
         orders = rows[rows["kind"] == "order"]
         if len(orders):
             last = orders.sort_values("seq").iloc[-1]
             if int(last["seq"]) > seq:
                 seq, live, user_id = int(last["seq"]), last["op"] != "d", _none(last["user_id"])
-        lines = list(current.values())
-        state.update((seq, bool(live), user_id, lines))
-        after = _contributions(live, user_id, lines, key_column)
+        state.update((seq, bool(live), user_id, list(parts.values())))
+        after = _contributions(live, user_id, parts, key_column)
         deltas = []
         for g in set(before) | set(after):
             b, a = before.get(g, (0, 0, 0)), after.get(g, (0, 0, 0))
