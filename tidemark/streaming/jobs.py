@@ -69,7 +69,7 @@ def mirror_stream(changes: DataFrame, table: str, index: ParquetIndex, index_nam
         index.write(actions, index_name, batch_id + 1)
 
     return (changes.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", folders.checkpoint).queryName(folders.name).start())
+            .option("checkpointLocation", folders.checkpoint).start())
 
 
 # ---- maintained views -----------------------------------------------------------------------------
@@ -242,7 +242,7 @@ class ViewStream:
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         return (changes.writeStream.foreachBatch(self.apply)
-                .option("checkpointLocation", self.folders.checkpoint).queryName(self.folders.name).start())
+                .option("checkpointLocation", self.folders.checkpoint).start())
 
 
 # ---- metric topic ---------------------------------------------------------------------------------
@@ -265,7 +265,7 @@ def metric_latest_stream(records: DataFrame, index: ParquetIndex, folders: JobFo
         index.write(actions, index_name, batch_id + 1)
 
     return (latest.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", folders.checkpoint).queryName(folders.name).start())
+            .option("checkpointLocation", folders.checkpoint).start())
 
 
 def _fold_sorted(readings_col: F.Column) -> F.Column:
@@ -306,7 +306,7 @@ def window_fold_stream(records: DataFrame, index: ParquetIndex, folders: JobFold
         folded.unpersist()
 
     return (windows.writeStream.outputMode("append").foreachBatch(apply)
-            .option("checkpointLocation", folders.checkpoint).queryName(folders.name).start())
+            .option("checkpointLocation", folders.checkpoint).start())
 
 
 def emitted_windows(spark: SparkSession, folders: JobFolders) -> DataFrame:
@@ -355,7 +355,7 @@ def cdc_ingest_stream(changes: DataFrame, log_root: str, folders: JobFolders) ->
         batch.unpersist()
 
     return (once.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", folders.checkpoint).queryName(folders.name).start())
+            .option("checkpointLocation", folders.checkpoint).start())
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
