@@ -8,7 +8,6 @@ until an action). Streaming forms of the same jobs live in :mod:`tidemark.stream
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import changelog as cl
 from tidemark.operators import refresh, views

@@ -13,7 +13,6 @@ job ever replaces are these batch folders inside its own state and index folders
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
