@@ -93,21 +93,23 @@ def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_sec
 
 
 def user_spend_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Spend per user maintained continuously on keyed state; the user_prices_sink
-    documents at the end."""
-    return keyed_view_backfill(spark, root, jobs.USER_SPEND)
+    """Spend per user maintained continuously; the user_prices_sink documents at the end.
+
+    A replay of history moves in large batches, so it uses the single-query view, which
+    runs without Python; :func:`keyed_view_backfill` runs the keyed-state form instead.
+    """
+    return view_backfill(spark, root, jobs.USER_SPEND)
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sold lines per product maintained continuously on keyed state; the
-    products_sale_sink documents at the end."""
-    return keyed_view_backfill(spark, root, jobs.PRODUCT_SALES)
+    """Sold lines per product maintained continuously; the products_sale_sink documents."""
+    return view_backfill(spark, root, jobs.PRODUCT_SALES)
 
 
 def user_spend_stream_with_restarts(spark: SparkSession, root: str, stop_every: int = 3) -> DataFrame:
     """The spend view stopped after every ``stop_every`` batches and resumed from its
-    checkpoints each time; ends with the same documents as an uninterrupted run."""
-    return keyed_view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
+    checkpoint each time; ends with the same documents as an uninterrupted run."""
+    return view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
 
 
 def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DAY,

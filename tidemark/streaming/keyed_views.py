@@ -65,30 +65,42 @@ ORDER_STATE = T.StructType([
 
 
 def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
+    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
+
+
+def _int(v):
+    v = _none(v)
+    return None if v is None else int(v)
+
+
+LINE_EVENT_COLUMNS = ["order_id", "item_id", "product_id", "price", "sign", "seq"]
 
 
 def route_lines(key, batches, state):
     """Per line id: emit remove/add events when a higher seq decides the line."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    last = rows.sort_values("seq").iloc[-1]
+    best = None
+    for pdf in batches:
+        seqs = pdf["seq"].to_numpy()
+        i = int(seqs.argmax())
+        if best is None or int(seqs[i]) > best[0]:
+            best = (int(seqs[i]), pdf["op"].iat[i], _none(pdf["order_id"].iat[i]),
+                    _none(pdf["product_id"].iat[i]), _int(pdf["price"].iat[i]))
     old = state.get if state.exists else None
-    if old is not None and int(last["seq"]) <= old[0]:
+    if best is None or (old is not None and best[0] <= old[0]):
         return
-    live = last["op"] != "d"
-    new = (int(last["seq"]), bool(live), _none(last["order_id"]), _none(last["product_id"]),
-           None if _none(last["price"]) is None else int(last["price"]))
+    live = best[1] != "d"
+    new = (best[0], live, best[2], best[3], best[4])
     state.update(new)
-    item = key[0]
     if old is not None and old[1] and live and tuple(old[2:]) == new[2:]:
         return
+    item = key[0]
     events = []
     if old is not None and old[1] and old[2] is not None:
         events.append((old[2], item, old[3], old[4], -1, new[0]))
     if live and new[2] is not None:
         events.append((new[2], item, new[3], new[4], 1, new[0]))
     if events:
-        yield pd.DataFrame(events, columns=["order_id", "item_id", "product_id", "price", "sign", "seq"])
+        yield pd.DataFrame.from_records(events, columns=LINE_EVENT_COLUMNS)
 
 
 def _contributions(live, user_id, parts, key):
@@ -108,27 +120,32 @@ def combiner(key_column: str):
     by_product = key_column == "product_id"
 
     def combine(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             seq, live, user_id, stored = state.get
             parts = {p[0]: tuple(p) for p in stored}
         else:
             seq, live, user_id, parts = -1, False, None, {}
         before = _contributions(live, user_id, parts, key_column)
-        events = rows[rows["kind"] == "line"]
-        for ev in events.itertuples(index=False):
-            part = _none(ev.product_id) if by_product else ""
-            price = _none(ev.price)
-            sign = int(ev.sign)
-            _, n, total, valued = parts.get(part, (part, 0, 0, 0))
-            parts[part] = (part, n + sign, total + sign * int(price or 0),
-                           valued + (0 if price is None else sign))
+        order_best = None
+        for pdf in batches:
+            kinds = pdf["kind"].to_numpy()
+            prices = pdf["price"].to_numpy()
+            signs = pdf["sign"].to_numpy()
+            products = pdf["product_id"].to_numpy()
+            seqs = pdf["seq"].to_numpy()
+            for j in range(len(pdf)):
+                if kinds[j] == "line":
+                    part = _none(products[j]) if by_product else ""
+                    price = _int(prices[j])
+                    sign = int(signs[j])
+                    _, n, total, valued = parts.get(part, (part, 0, 0, 0))
+                    parts[part] = (part, n + sign, total + sign * (price or 0),
+                                   valued + (0 if price is None else sign))
+                elif order_best is None or int(seqs[j]) > order_best[0]:
+                    order_best = (int(seqs[j]), pdf["op"].iat[j], _none(pdf["user_id"].iat[j]))
         parts = {g: p for g, p in parts.items() if p[1] != 0}
-        orders = rows[rows["kind"] == "order"]
-        if len(orders):
-            last = orders.sort_values("seq").iloc[-1]
-            if int(last["seq"]) > seq:
-                seq, live, user_id = int(last["seq"]), last["op"] != "d", _none(last["user_id"])
+        if order_best is not None and order_best[0] > seq:
+            seq, live, user_id = order_best[0], order_best[1] != "d", order_best[2]
         state.update((seq, bool(live), user_id, list(parts.values())))
         after = _contributions(live, user_id, parts, key_column)
         deltas = []
@@ -137,7 +154,7 @@ def combiner(key_column: str):
             if a != b:
                 deltas.append((g, a[0] - b[0], a[1] - b[1], a[2] - b[2]))
         if deltas:
-            yield pd.DataFrame(deltas, columns=["g", "dn", "dt", "dv"])
+            yield pd.DataFrame.from_records(deltas, columns=["g", "dn", "dt", "dv"])
     return combine
 
 
