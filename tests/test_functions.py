@@ -64,7 +64,7 @@ def test_salt_bucket_is_md5_prefix(spark):
 
 
 def test_whole_double_hash_bucket(spark):
-    # The high word of a whole double below 2**20 is a multiple of 4096, so mod 256 is 0.
+    # The hash of a whole double below 1000 is a multiple of 2048, so mod 256 is 0.
     df = spark.range(0, 1000).select((F.col("id") / 1000.0).alias("r"))
     buckets = {r[0] for r in df.select(java_double_hash_bucket(F.col("r"))).collect()}
     assert buckets == {0}

@@ -95,7 +95,7 @@ def user_spend_published(matched: DataFrame, seed: int = 1) -> DataFrame:
     The job groups by (user, mod(hash_code(FLOOR(RAND(seed) * 1000)), 256)) and writes each
     group's partial sum to the one document of the user, so the partials overwrite one
     another and the document holds whichever was written last. The hash of a whole double
-    below 2**20 is a multiple of 2**12 (its low word is zero), so every row falls in bucket 0
+    below 1000 is a multiple of 2**11 (its low word is zero), so every row falls in bucket 0
     and the surviving partial is the user's whole spend. Among several buckets, the one
     holding the user's latest line (highest item id text) is taken as the last written.
     """
