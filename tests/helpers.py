@@ -36,7 +36,7 @@ def _norm(v):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

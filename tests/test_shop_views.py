@@ -31,6 +31,8 @@ CASES = [
      shop_sql.CDC_CHANGELOG_ORDER_ITEMS_SQL),
     ("changelog_products", lambda s, r: shop.cdc_changelog(s, r, "products"),
      shop_sql.CDC_CHANGELOG_PRODUCTS_SQL),
+    ("change_lag_report", shop.change_lag_report, shop_sql.CHANGE_LAG_REPORT_SQL),
+    ("product_sales_buckets", shop.product_sales_buckets, shop_sql.PRODUCT_SALES_BUCKETS_SQL),
 ]
 
 

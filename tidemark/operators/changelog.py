@@ -139,3 +139,30 @@ def resume_state(compacted: DataFrame, decoded: DataFrame, table: str) -> DataFr
                        *[F.col(f"_row.{c}").alias(c) for c in rest])
     latest = latest_changes(base.unionByName(decoded.select(*base.columns)))
     return latest.where(F.col("op") != "d").select("id", *rest)
+
+
+def lag_report(changes: DataFrame) -> DataFrame:
+    """Per table and UTC arrival day: valid changes arrived (each seq at its first delivery)
+    and how many of them arrived after a change with a higher seq for the same id, so that
+    applying changes by highest seq ignored them.
+
+    Columns: source_table, batch_day, changes, late. Windows are per (table, id), so a hot
+    table never lands in one task.
+    """
+    from pyspark.sql import Window
+
+    parts = []
+    for table in SHOP_TABLES:
+        d = decode_changes(changes, table, ("arrived_at",))
+        parts.append(d.select(F.lit(table).alias("source_table"), "id", "seq", "arrived_at"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    first = rows.groupBy("source_table", "id", "seq").agg(F.min("arrived_at").alias("arrived_at"))
+    w = Window.partitionBy("source_table", "id").orderBy("arrived_at", "seq")
+    prior = F.max("seq").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    judged = first.withColumn("_late", F.coalesce(F.col("seq") < prior, F.lit(False)))
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                       F.col("arrived_at").cast("timestamp_ntz")))
+    return (judged.groupBy("source_table", day.alias("batch_day"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.sum(F.col("_late").cast("bigint")).alias("late")))

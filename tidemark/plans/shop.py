@@ -185,3 +185,8 @@ def write_compacted_log(spark: SparkSession, root: str, out: str | None = None)
         table = table.unionByName(p)
     table.write.mode("errorifexists").partitionBy("source_table").parquet(out)
     return spark.read.parquet(out).select("source_table", "id", "op", "seq")
+
+
+def change_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and arrival day, the valid changes and those that arrived too late to apply."""
+    return cl.lag_report(shop(spark, root).changes())

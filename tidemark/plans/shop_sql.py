@@ -180,3 +180,29 @@ UNION ALL SELECT 'products', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_products
 UNION ALL SELECT 'users', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_users
 UNION ALL SELECT 'orders', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_orders
 UNION ALL SELECT 'order_items', id, 0, 'r', NULL::TIMESTAMPTZ FROM shop_order_items"""
+
+_FIRST_IMAGE = """CASE WHEN op = 'd' THEN "before" ELSE "after" END"""
+
+CHANGE_LAG_REPORT_SQL = f"""
+WITH firsts AS (
+  SELECT seq, source_table, op, {_FIRST_IMAGE} AS img, min(arrived_at) AS arrived_at
+  FROM shop_changes
+  WHERE source_table IN ('products', 'users', 'orders', 'order_items')
+    AND op IN ('c', 'u', 'd')
+    AND {_FIRST_IMAGE} IS NOT NULL
+    AND json_valid({_FIRST_IMAGE})
+    AND json_type(({_FIRST_IMAGE})::JSON) = 'OBJECT'
+    AND json_type(({_FIRST_IMAGE})::JSON, '$.id') = 'VARCHAR'
+  GROUP BY 1, 2, 3, 4
+),
+keyed AS (
+  SELECT source_table, json_extract_string(img, '$.id') AS id, seq, arrived_at FROM firsts
+),
+judged AS (
+  SELECT *, coalesce(seq < max(seq) OVER (PARTITION BY source_table, id ORDER BY arrived_at, seq
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+  FROM keyed
+)
+SELECT source_table, CAST(timezone('UTC', arrived_at) AS DATE) AS batch_day,
+       COUNT(*) AS changes, CAST(SUM(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late
+FROM judged GROUP BY 1, 2"""
