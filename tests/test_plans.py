@@ -13,7 +13,7 @@ BATCH_JOBS = [
     shop.current_matched, shop.user_spend, shop.product_sales, shop.product_sales_cross,
     shop.user_spend_buckets, shop.salted_product_sales, shop.user_spend_published,
     shop.cdc_quarantine, shop.users_changelog, shop.changelog_compaction,
-    shop.user_spend_daily_refresh, shop.product_sales_daily_refresh,
+    shop.user_spend_daily_refresh, shop.product_sales_daily_refresh, shop.change_lag_report,
     documents.users_upsert_documents, documents.order_item_documents,
     metrics.json_ingest_lenient, metrics.json_ingest_policy_report, metrics.json_dynamic_fields,
     metrics.metric_latest, metrics.metric_window_fold, metrics.metric_zero_steps,
