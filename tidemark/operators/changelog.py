@@ -8,7 +8,7 @@ copies, so they never change a result and need no separate de-duplication pass t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import string_field, typed_field, with_parsed_object
@@ -149,8 +149,6 @@ def lag_report(changes: DataFrame) -> DataFrame:
     Columns: source_table, batch_day, changes, late. Windows are per (table, id), so a hot
     table never lands in one task.
     """
-    from pyspark.sql import Window
-
     parts = []
     for table in SHOP_TABLES:
         d = decode_changes(changes, table, ("arrived_at",))
