@@ -11,6 +11,9 @@ import pytest
 
 from tidemark.session import build_session
 
+# Python-side datetimes are compared as UTC wall clock.
+os.environ.setdefault("TZ", "UTC")
+
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -46,5 +49,3 @@ def duck(root: str, sql: str):
         con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
     return con.execute(sql).fetch_df()
 
-
-os.environ.setdefault("TZ", "UTC")
