@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 SLAB_BYTES = 8_000_000
 KEPT_WORDS = 900_000
 
+# A word that sentence marks follow: both vocabularies end it there.
+MARKED_WORD = r"([\pL\pN])([,.;:!?])"
 # Two white-space characters in a row, or any white space but a blank and a line feed; the
-# zero byte marks the start of a text below.
+# zero byte marks words without a blank before them.
 UNEVEN = r"[ \n][ \n]|[\x00\t\r\x0b\x0c\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
@@ -53,6 +55,8 @@ class TextEncoder:
         self.library.no_padding()
         added = self.library.get_added_tokens_decoder().values()
         self.marks = sorted({token.content[:2] for token in added})
+        bare, spaced = (self.library.encode(x, add_special_tokens=False).ids for x in ("a", "\n a"))
+        self.unspaced, self.line = ("", " ") if bare == spaced else ("\0", " \n")
         self._forget()
 
     def _forget(self) -> None:
@@ -63,7 +67,7 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words`` and keep their ids behind those already known."""
-        # A word stands behind a blank, unless it starts a line or the text.
+        # A word stands behind a blank, unless it starts a line or is marked.
         found = self.library.encode(
             [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words],
             is_pretokenized=True, add_special_tokens=False)
@@ -78,8 +82,9 @@ class TextEncoder:
 
     def _numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of evenly spaced texts, and where each text's words end."""
-        marked = pc.binary_join_element_wise("\0", texts, "")
-        parts = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        texts = pc.binary_join_element_wise(self.unspaced, texts, "")
+        texts = pc.replace_substring_regex(texts, MARKED_WORD, rf"\1 {self.unspaced}\2")
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", self.line), " ")
         words = parts.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.number) > KEPT_WORDS:
