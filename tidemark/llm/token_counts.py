@@ -43,11 +43,13 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, cache: str,
 
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.sha2(text, 256))
-    misses = documents.select(content.alias("content")).distinct().join(
-        _cached(spark, cache, version), "content", "left_anti")
-    (documents.select(content.alias("content"), text.alias("text"))
-     .join(misses, "content", "left_semi")
-     .dropDuplicates(["content"])
+    # One copy stands for a text; naming it keeps the others from meeting in one task.
+    copy = F.xxhash64("doc_id")
+    misses = (documents.groupBy(content.alias("content")).agg(F.min(copy).alias("copy"))
+              .join(_cached(spark, cache, version), "content", "left_anti"))
+    (documents.select(content.alias("content"), copy.alias("copy"), text.alias("text"))
+     .join(misses, ["content", "copy"], "left_semi")
+     .dropDuplicates(["content", "copy"])
      .select(F.lit(version).alias("tokenizer"), "content", n_tokens("text").alias("n_tokens"))
      .write.mode("append").parquet(cache))
 
