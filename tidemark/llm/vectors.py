@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FOUND_SCHEMA = "asked long, name long, score double"
+FOUND_SCHEMA = "asked long, near array<struct<far: double, name: long>>"
 HELD_ROWS = 1_000_000
 
 
@@ -74,9 +74,14 @@ class Nearest:
         return asked[best], names[best], scores[best]
 
     def batches(self) -> Iterator[pa.RecordBatch]:
+        """A row per asked vector with its list of negated scores and names."""
         if self.parts:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in self.best()],
-                                             ["asked", "name", "score"])
+            asked, names, scores = self.best()
+            firsts = np.flatnonzero(np.diff(asked, prepend=asked[:1] - 1))
+            near = pa.StructArray.from_arrays([pa.array(-scores), pa.array(names)], ["far", "name"])
+            ends = pa.array(np.append(firsts, len(asked)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(asked[firsts]), pa.ListArray.from_arrays(ends, near)], ["asked", "near"])
 
 
 def at_least_kth(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +96,17 @@ def answers(rows: DataFrame, distinct: DataFrame, found: DataFrame, every: int,
             k: int) -> DataFrame:
     """The ``k`` nearest rows of every asked row: query_id, rank, vec_id, score.
 
-    ``found`` has at least the best ``k`` + 1 names per asked vector, itself included. All
-    copies of a vector share one answer, from which each drops itself.
+    ``found`` lists the best names per asked vector, ``k`` + 1 at least, itself included; every
+    task of a search adds one list. All copies of a vector share one answer, from which each
+    drops itself.
     """
-    best = Window.partitionBy("asked").orderBy(F.desc("score"), "name")
-    names = found.groupBy("asked", "name").agg(F.max("score").alias("score")).withColumn(
-        "place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    lists = found.groupBy("asked").agg(
+        F.array_sort(F.flatten(F.collect_list("near"))).alias("near"))
+    # A pair that several lists hold stands there several times in a row.
+    once = F.filter("near", lambda x, i: (i == 0) | (
+        x["name"] != F.col("near")[F.greatest(i - 1, F.lit(0))]["name"]))
+    names = lists.select("asked", F.explode(F.slice(once, 1, k + 1)).alias("x")).select(
+        "asked", "x.name", (-F.col("x.far")).alias("score"))
     nearest = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id")))
     lists = (names.join(distinct.select("name", "ids"), "name")
              .select("asked", "score", F.explode("ids").alias("vec_id"))
