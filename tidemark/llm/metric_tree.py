@@ -193,7 +193,7 @@ def search(rows: DataFrame, every: int, k: int) -> DataFrame:
         "vec_id", "vector")
     distinct = store(distinct_vectors(known, every, k + 1), f"{folder}/distinct")
     chosen = distinct.orderBy(F.xxhash64("vector"), "name").limit(PIVOTS).select("vector").collect()
-    pivots = np.array([r["vector"] for r in chosen], np.float64).reshape(len(chosen), -1)
+    pivots = np.array([r["vector"] for r in chosen] or np.empty((0, 0)), np.float64)
 
     order = ["pivot", "distance", "name"]
     nodes = store(

@@ -48,7 +48,7 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
     is_end = codes == end
     owner = np.cumsum(is_end) - 1
-    owners, buckets = [], []
+    owners, buckets = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
     for size in GRAM_SIZES:
         n = len(codes) - size + 1
         if n <= 0:
@@ -122,7 +122,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Model:
         if turn < RANDOM_STEPS:
             now = passages.firsts[texts_now] + draw.integers(0, passages.counts[texts_now])
         else:
-            if turn % LOOK_EVERY == 0:
+            if (turn - RANDOM_STEPS) % LOOK_EVERY == 0:
                 chosen = worst(passages, passages.means((output[:, 1] - output[:, 0]) @ vectors))
             now = chosen[texts_now]
         lengths = passages.end[now] - passages.start[now]
@@ -183,6 +183,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
 
     fitted = (sample.select("doc_id", "text", F.col("toxic").cast("int")).repartition(1)
               .mapInArrow(learn, "weights binary, bias double").first())
+    if fitted is None:  # no labelled rows
+        return train(pa.array([], pa.string()), np.empty(0, np.int64))
     return Model(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
 
 
