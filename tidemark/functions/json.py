@@ -10,17 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # A JSON object always starts with '{' after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Integer text: optional minus sign, then digits only.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # Variant types whose value is a number; other types (text, booleans, objects) are not.
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+def _marked(text: Column) -> Column:
+    """``text`` and its digest parsed as one array; other text behind a value would be skipped."""
+    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(',"'), F.md5(text.cast("binary")), F.lit('"]'))))
+
+
+def _unmarked(parsed: Column, text: Column) -> Column:
+    """The value before the digest, if nothing else stands between the two."""
+    whole = F.try_variant_get(parsed, "$[1]", "string") == F.md5(text.cast("binary"))
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
+
+
 def parse_object(text: Column) -> Column:
-    """Parse ``text`` into a variant when it is a JSON object, else null (never fails)."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    """Parse ``text`` into a variant when all of it is one JSON object, else null (never fails)."""
+    return _unmarked(_marked(text), text)
 
 
 def is_object(text: Column) -> Column:
@@ -82,8 +95,8 @@ def typed_field(v: Column, name: str, dtype: T.DataType) -> Column:
 # Exact timestamp text layouts the ingest options accept: 'SQL' is
 # 'yyyy-MM-dd HH:mm:ss' and 'ISO-8601' is 'yyyy-MM-ddTHH:mm:ssZ' with Z meaning UTC.
 TIMESTAMP_PATTERNS = {
-    "sql": r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-    "iso": r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$",
+    "sql": r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z",
+    "iso": r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])Z\z",
 }
 
 
@@ -108,6 +121,14 @@ def with_parsed_object(df: DataFrame, text: Column, alias: str = "_obj") -> Data
 
     A filter on a projected column is pushed below the projection and would parse each
     payload twice; passing the parsed value through a one-element ``explode`` keeps it to
-    one parse per row, still inside generated code, and later filters stay above it.
+    one parse per row, still inside generated code, and later filters stay above it. Of a key
+    that an object repeats, the last value counts.
     """
-    return df.select("*", F.explode(F.array(parse_object(text))).alias(alias))
+    spark = df.sparkSession
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")  # the parser reads this when the plan is made
+    try:
+        parsed = df.select("*", F.explode(F.array(_marked(text))).alias("_marked"))
+        return parsed.withColumn(alias, _unmarked(F.col("_marked"), text)).drop("_marked")
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)

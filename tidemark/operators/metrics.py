@@ -169,7 +169,7 @@ def window_summary(read: DataFrame, time_col: str = "kafka_ts",
     P_k = 0. So one sort per window group and running sums replace any per-window list:
     nothing is collected, and a window of any size streams through a spillable sort. Copies
     of a record sort next to each other and are dropped with ``lag``. A null value makes
-    the result null and no later step zero.
+    the result null and no later step zero, and so does a result beyond 64 bits.
     """
     order = order or READING_ORDER
     staged = with_window(read, time_col, length)
@@ -179,7 +179,8 @@ def window_summary(read: DataFrame, time_col: str = "kafka_ts",
             & (F.lag("kafka_offset").over(w) == F.col("kafka_offset")))
     once = staged.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy"))
     k = F.row_number().over(w)
-    signed = F.when(k % 2 == 0, F.col("value")).otherwise(-F.col("value"))
+    wide = F.col("value").cast("decimal(20,0)")  # sums and signs may pass 64 bits on the way
+    signed = F.when(k % 2 == 0, wide).otherwise(-wide)
     ranked = (once.withColumn("_k", k)
               .withColumn("_s", signed)
               .withColumn("_p", F.sum("_s").over(running))
@@ -201,7 +202,7 @@ def window_summary(read: DataFrame, time_col: str = "kafka_ts",
                       F.col("_first.resource").alias("resource"),
                       F.col("_first.parent_id").alias("parent_id"),
                       F.col("_first.payload").alias("first_payload"),
-                      value.cast("bigint").alias("value"), "zero_steps")
+                      value.try_cast("bigint").alias("value"), "zero_steps")
 
 
 def window_fold(read: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ query. These functions only compose the operators and jobs tested elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sinks.fs import path_exists
 from tidemark.sinks.index import BulkIndex, BulkWriter
 from tidemark.sources.shop import JdbcShop, changes_from_kafka, topic_from_kafka
 from tidemark.streaming import jobs
@@ -27,12 +28,25 @@ INDEXES = {
     "metric_window_fold": ("test_index", "test_type"),
 }
 
-# Parallel writers for the order-lines mirror.
-ORDER_ITEMS_WRITERS = 5
+# Parallel writers of the jobs that fix their number.
+WRITERS = {"order_items_mirror": 5}
 
 
 def _index(host: str, job: str) -> BulkIndex:
-    return BulkIndex(BulkWriter(host, INDEXES[job][1]))
+    return BulkIndex(BulkWriter(host, INDEXES[job][1], writers=WRITERS.get(job)))
+
+
+def stored_snapshot(database: JdbcShop, spark: SparkSession, table: str, folders: jobs.JobFolders) -> DataFrame:
+    """``table`` as it stood when the job first started.
+
+    A view compares every change with the row before it, so the rows it starts from must not
+    follow the live table. They are read once and kept with the job's state; a restart reads
+    the stored rows.
+    """
+    path = f"{folders.state}/snapshot/{table}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        database.snapshot(table).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_mirror(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
@@ -44,8 +58,6 @@ def run_mirror(spark: SparkSession, database: JdbcShop, kafka: str, changes_topi
     index = _index(index_host, job)
     jobs.load_mirror_snapshot(database.snapshot(table), table, index, name)
     changes = changes_from_kafka(spark, kafka, changes_topic)
-    if table == "order_items":
-        changes = changes.repartition(ORDER_ITEMS_WRITERS)
     return jobs.mirror_stream(changes, table, index, name, jobs.JobFolders(checkpoint_root, job))
 
 
@@ -54,8 +66,9 @@ def run_keyed_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_
     """Maintain ``spec`` (jobs.USER_SPEND or jobs.PRODUCT_SALES) on keyed state: three
     chained queries whose micro-batches cost what their changes touch."""
     from tidemark.streaming.keyed_views import KeyedView
-    view = KeyedView(spark, spec, _index(index_host, spec.name), jobs.JobFolders(checkpoint_root, spec.name))
-    view.load_snapshot(database.snapshot("order_items"), database.snapshot("orders"))
+    folders = jobs.JobFolders(checkpoint_root, spec.name)
+    view = KeyedView(spark, spec, _index(index_host, spec.name), folders)
+    view.load_snapshot(*[stored_snapshot(database, spark, t, folders) for t in ("order_items", "orders")])
     return view.start(changes_from_kafka(spark, kafka, changes_topic))
 
 
@@ -64,8 +77,8 @@ def run_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic:
     """Maintain ``spec`` with one query that stores each batch's changes and recomputes
     the touched groups by deltas (see :class:`tidemark.streaming.jobs.ViewStream`)."""
     folders = jobs.JobFolders(checkpoint_root, spec.name)
-    view = jobs.ViewStream(spark, spec, database.snapshot("order_items"), database.snapshot("orders"),
-                           _index(index_host, spec.name), folders)
+    lines, orders = (stored_snapshot(database, spark, t, folders) for t in ("order_items", "orders"))
+    view = jobs.ViewStream(spark, spec, lines, orders, _index(index_host, spec.name), folders)
     view.load_snapshot()
     return view.start(changes_from_kafka(spark, kafka, changes_topic))
 

@@ -75,14 +75,18 @@ class FlushPolicy:
 class BulkWriter:
     """Send action rows to ``<host>/_bulk`` from each partition, with external versions.
 
-    Rejected items (HTTP 429 or a per-item 429) are retried with back-off; a version
-    conflict (409) means a newer write is already stored and is not an error.
+    ``writers`` sets how many partitions send at once. Rejected items (HTTP 429 or a per-item 429) are retried with back-off; a version
+    conflict (409) means a newer write is already stored and is not an error. Nor is a delete
+    of a document that is not there (404); for any other action a 404 means the index itself
+    is missing, so it raises.
     """
 
-    def __init__(self, host: str, doc_type: str | None = None, policy: FlushPolicy | None = None):
+    def __init__(self, host: str, doc_type: str | None = None, policy: FlushPolicy | None = None,
+                 writers: int | None = None):
         self.host = host.rstrip("/")
         self.doc_type = doc_type
         self.policy = policy or FlushPolicy()
+        self.writers = writers
 
     def write(self, actions: DataFrame) -> None:
         host, doc_type, policy = self.host, self.doc_type, self.policy
@@ -93,7 +97,10 @@ class BulkWriter:
                 sender.add(row)
             sender.flush()
 
-        actions.select(*ACTION_COLUMNS).foreachPartition(send_partition)
+        actions = actions.select(*ACTION_COLUMNS)
+        if self.writers:
+            actions = actions.repartition(self.writers, "doc_id")
+        actions.foreachPartition(send_partition)
 
 
 class _BulkSession:
@@ -129,9 +136,7 @@ class _BulkSession:
             retry = status == 429 or any(
                 next(iter(item.values())).get("status") == 429 for item in result.get("items", []))
             if not retry:
-                failed = [item for item in result.get("items", [])
-                          if next(iter(item.values())).get("status", 200) >= 400
-                          and next(iter(item.values())).get("status") not in (404, 409)]
+                failed = [item for item in result.get("items", []) if _is_lost(item)]
                 if status >= 400 or failed:
                     raise RuntimeError(f"bulk request failed: {status} {failed[:3]}")
                 break
@@ -151,6 +156,13 @@ class _BulkSession:
             return err.code, {}
 
 
+def _is_lost(item: dict) -> bool:
+    """Whether the answer to one action means that its write did not take effect."""
+    action, answer = next(iter(item.items()))
+    status = answer.get("status", 200)
+    return status >= 400 and status != 409 and not (status == 404 and action == "delete")
+
+
 class BulkIndex:
     """Adapter giving a :class:`BulkWriter` the ``write(actions, index, batch)`` shape the
     streaming jobs use; the versions inside the actions make repeated batches harmless."""

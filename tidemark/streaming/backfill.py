@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +60,8 @@ def mirror_backfill(spark: SparkSession, root: str, table: str, index_name: str,
     run = run_folder(spark, f"{table}_mirror_stream")
     folders = jobs.JobFolders(run, f"{table}_mirror")
     index = ParquetIndex(spark, f"{run}/index")
-    feed = FileFeed(spark, shop.changes(), "arrived_at", every_seconds, f"{run}/changes")
+    changes = shop.changes().where(F.col("source_table") == table)
+    feed = FileFeed(spark, changes, "arrived_at", every_seconds, f"{run}/changes")
     jobs.load_mirror_snapshot(shop.snapshot(table), table, index, index_name)
     drive(lambda: jobs.mirror_stream(feed.stream(), table, index, index_name, folders), feed)
     return index.rows(index_name, _mirror_schema(table))
@@ -84,7 +86,8 @@ def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_sec
     run = run_folder(spark, name or f"{spec.name}_stream")
     folders = jobs.JobFolders(run, spec.name)
     index = ParquetIndex(spark, f"{run}/index")
-    feed = FileFeed(spark, shop.changes(), "arrived_at", every_seconds, f"{run}/changes")
+    changes = shop.changes().where(F.col("source_table").isin("order_items", "orders"))
+    feed = FileFeed(spark, changes, "arrived_at", every_seconds, f"{run}/changes")
     view = jobs.ViewStream(spark, spec, shop.snapshot("order_items"), shop.snapshot("orders"), index, folders)
     view.load_snapshot()
     drive(lambda: view.start(feed.stream()), feed, stop_every)

@@ -25,7 +25,7 @@ from tidemark.operators import metrics as M
 from tidemark.operators import views
 from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, TABLE_SCHEMAS
 from tidemark.sinks.documents import keyed_actions
-from tidemark.sinks.fs import write_text
+from tidemark.sinks.fs import path_exists, write_text
 from tidemark.sinks.index import ParquetIndex
 
 
@@ -171,11 +171,16 @@ class ViewStream:
                              version=F.lit(version), op=F.col("_op"))
 
     def load_snapshot(self) -> None:
+        """Publish the totals of the snapshot, unless an earlier start of the job did."""
+        loaded = f"{self.folders.state}/snapshot-loaded"
+        if path_exists(self.spark, loaded):
+            return
         matched = views.items_join_orders(self.snap_items, self.snap_orders)
         totals = (self._contrib(matched, 1).groupBy("g")
                   .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("valued").alias("valued")))
         totals.write.mode("overwrite").parquet(f"{self.folders.state}/totals/batch={SNAPSHOT_BATCH}")
         self.index.write(self._actions(self._read("totals"), SNAPSHOT_BATCH), self.spec.index, SNAPSHOT_BATCH)
+        write_text(self.spark, loaded, "")
 
     def _read(self, kind: str) -> DataFrame:
         return self.spark.read.schema(_LOG_SCHEMAS[kind]).parquet(f"{self.folders.state}/{kind}")
