@@ -32,6 +32,11 @@ CASES = [
     ("changelog_products", lambda s, r: shop.cdc_changelog(s, r, "products"),
      shop_sql.CDC_CHANGELOG_PRODUCTS_SQL),
     ("change_lag_report", shop.change_lag_report, shop_sql.CHANGE_LAG_REPORT_SQL),
+    ("user_spend_resumed", shop.user_spend_resumed, shop_sql.USER_SPEND_SQL),
+    ("user_spend_resumed_late", lambda s, r: shop.user_spend_resumed(s, r, "2027-01-01 00:00:00 UTC"),
+     shop_sql.USER_SPEND_SQL),
+    ("orders_history", shop.orders_history, shop_sql.ORDERS_HISTORY_SQL),
+    ("broken_references", shop.broken_references, shop_sql.BROKEN_REFERENCES_SQL),
     ("product_sales_buckets", shop.product_sales_buckets, shop_sql.PRODUCT_SALES_BUCKETS_SQL),
 ]
 

@@ -24,6 +24,8 @@ JOBS = {
     "user_spend_daily_refresh": shop.user_spend_daily_refresh,
     "product_sales_daily_refresh": shop.product_sales_daily_refresh,
     "change_quarantine": shop.cdc_quarantine,
+    "orders_history": shop.orders_history,
+    "broken_references": shop.broken_references,
     "change_lag_report": shop.change_lag_report,
     "compacted_log": shop.write_compacted_log,
     "users_documents": documents.users_upsert_documents,

@@ -105,9 +105,10 @@ def mirror(snapshot: DataFrame, changes: DataFrame, table: str,
 
 def compaction(snapshots: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     """The change log compacted to one row per (source_table, id): op and seq of the change
-    with the highest seq, deletes kept as tombstones, untouched snapshot ids as ('r', 0)."""
+    with the highest seq, deletes kept as tombstones, untouched snapshot ids as ('r', 0).
+    ``snapshots`` names the tables to cover."""
     parts = []
-    for table in SHOP_TABLES:
+    for table in snapshots:
         state = latest_state(snapshots[table].select("id"), decode_changes(changes, table), ["id"])
         parts.append(state.select(F.lit(table).alias("source_table"), "id", "op", "seq"))
     out = parts[0]

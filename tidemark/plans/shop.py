@@ -7,7 +7,8 @@ until an action). Streaming forms of the same jobs live in :mod:`tidemark.stream
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemark.operators import changelog as cl
 from tidemark.operators import refresh, views
@@ -20,6 +21,13 @@ def shop(spark: SparkSession, root: str) -> ParquetShop:
     return ParquetShop(spark, root)
 
 
+def written(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` as a table of their own under the shared folder and return it."""
+    folder = run_folder(spark, job)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 # ---- change logs -------------------------------------------------------------------------
 
 def cdc_changelog(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,8 +37,22 @@ def cdc_changelog(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Change rows no job may apply, one per seq, with the reason."""
-    return cl.quarantine(shop(spark, root).changes())
+    """The quarantine table: change rows no job may apply, one per seq, with the reason."""
+    return written(spark, cl.quarantine(shop(spark, root).changes()), "quarantine")
+
+
+def orders_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every order with the time it was valid, written as a table.
+
+    A version ends with the next change of its order, deletes included. ``valid_from`` is null
+    for rows that are older than the change log, ``valid_to`` for current ones.
+    """
+    log = cdc_changelog(spark, root, "orders")
+    valid_to = F.lead("ts").over(Window.partitionBy("id").orderBy("seq"))
+    versions = log.withColumn("valid_to", valid_to).where("op <> 'd'").select(
+        "id", "seq", "amount", "user_id", "ctime", "utime",
+        F.when(F.col("op") != "r", F.col("ts")).alias("valid_from"), "valid_to")
+    return written(spark, versions, "orders_history")
 
 
 def changelog_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +101,27 @@ def current_matched(spark: SparkSession, root: str) -> DataFrame:
     return views.items_join_orders(items, orders)
 
 
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Current order lines whose order or product does not exist, one row per broken key.
+
+    Views leave such lines out or show them without a title. ``state`` tells a deleted row
+    from one that was never there.
+    """
+    s = shop(spark, root)
+    changes = s.changes()
+    lines = cl.mirror(s.snapshot("order_items"), changes, "order_items", ["id", "product_id", "order_id"])
+    found = []
+    for column, table in (("order_id", "orders"), ("product_id", "products")):
+        last = cl.compaction({table: s.snapshot(table)}, changes).select(
+            F.col("id").alias("missing_id"), "op")
+        keys = lines.select("id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
+        found.append(keys.where("missing_id IS NOT NULL").join(last, "missing_id", "left")
+                     .where("op IS NULL OR op = 'd'")
+                     .select("id", "column_name", "missing_id",
+                             F.when(F.col("op") == "d", "deleted").otherwise("unknown").alias("state")))
+    return found[0].unionByName(found[1])
+
+
 def snapshot_matched(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot order lines joined to snapshot orders, no change applied."""
     s = shop(spark, root)
@@ -162,15 +205,15 @@ def _refresh_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_spend_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival day, the upserts and deletes that move the user spend index forward."""
+    """Per arrival day, the stored upserts and deletes that move the user spend index forward."""
     out = refresh.daily_changes(_refresh_intervals(spark, root), "user_id", "price")
-    return out.withColumnRenamed("amount", "price1")
+    return written(spark, out.withColumnRenamed("amount", "price1"), "user_spend_refresh")
 
 
 def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival day, the upserts and deletes that move the product sales index forward."""
+    """Per arrival day, the stored upserts and deletes that move the product sales index forward."""
     out = refresh.daily_changes(_refresh_intervals(spark, root), "product_id", None)
-    return out.withColumnRenamed("amount", "quantity")
+    return written(spark, out.withColumnRenamed("amount", "quantity"), "product_sales_refresh")
 
 
 def write_compacted_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -187,6 +230,22 @@ def write_compacted_log(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out).select("source_table", "id", "op", "seq")
 
 
+def user_spend_resumed(spark: SparkSession, root: str, cut: str = "2026-03-08 00:00:00 UTC") -> DataFrame:
+    """Per-user spend in two runs, so that a later run need not start over.
+
+    The first run stores the last state of every order and line from the snapshot and the
+    changes that arrived before ``cut``; the second reads only that and the changes since.
+    """
+    s = shop(spark, root)
+    before = F.col("arrived_at") < F.lit(cut).cast("timestamp")
+    tables = ("order_items", "orders")
+    first = [cl.compacted_with_images(s.snapshot(t), s.changes().where(before), t) for t in tables]
+    stored = written(spark, first[0].unionByName(first[1]), "user_spend_resumed")
+    later = s.changes().where(~before)
+    lines, orders = (cl.resume_state(stored, cl.decode_changes(later, t), t) for t in tables)
+    return views.user_spend(views.items_join_orders(lines, orders))
+
+
 def change_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table and arrival day, the valid changes and those that arrived too late to apply."""
     return cl.lag_report(shop(spark, root).changes())

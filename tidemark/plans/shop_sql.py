@@ -206,3 +206,17 @@ judged AS (
 SELECT source_table, CAST(timezone('UTC', arrived_at) AS DATE) AS batch_day,
        COUNT(*) AS changes, CAST(SUM(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late
 FROM judged GROUP BY 1, 2"""
+
+ORDERS_HISTORY_SQL = f"""WITH log AS ({CDC_CHANGELOG_ORDERS_SQL}),
+timed AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY seq) AS valid_to FROM log)
+SELECT id, seq, amount, user_id, ctime, utime,
+       CASE WHEN op <> 'r' THEN ts END AS valid_from, valid_to
+FROM timed WHERE op <> 'd'"""
+
+BROKEN_REFERENCES_SQL = f"""WITH lines AS ({ORDER_ITEMS_MIRROR_SQL}),
+ends AS ({CHANGELOG_COMPACTION_SQL}),
+keys AS (SELECT id, 'order_id' AS column_name, order_id AS missing_id, 'orders' AS named FROM lines
+         UNION ALL SELECT id, 'product_id', product_id, 'products' FROM lines)
+SELECT k.id, column_name, missing_id, CASE WHEN e.op = 'd' THEN 'deleted' ELSE 'unknown' END AS state
+FROM keys k LEFT JOIN ends e ON e.source_table = k.named AND e.id = k.missing_id
+WHERE missing_id IS NOT NULL AND (e.op IS NULL OR e.op = 'd')"""
