@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     ("json_ingest_lenient", metrics.json_ingest_lenient, metrics_sql.JSON_INGEST_LENIENT_SQL),
     ("metric_latest", metrics.metric_latest, metrics_sql.METRIC_LATEST_SQL),
+    ("metric_latest_group_start", metrics.metric_latest_group_start, metrics_sql.METRIC_LATEST_GROUP_START_SQL),
     ("metric_latest_per_metric", metrics.metric_latest_per_metric, metrics_sql.METRIC_LATEST_PER_METRIC_SQL),
     ("document_ids", metrics.document_ids, metrics_sql.DOCUMENT_IDS_SQL),
     ("metric_tumbling_window", metrics.metric_tumbling_window, metrics_sql.METRIC_TUMBLING_WINDOW_SQL),
@@ -105,10 +106,17 @@ def test_window_documents_replace_value_and_keep_fields(spark, sf_small):
               for r in metrics.metric_window_fold(spark, sf_small).collect()}
     rows = docs.collect()
     assert len(rows) == len(folded)
+    payloads = {(r["resource_id"], r["metric"], r["window_start"]): json.loads(r["first_payload"])
+                for r in M.window_summary(M.readings(metrics.topic(spark, sf_small))).collect()}
     for r in rows[:200]:
         doc = json.loads(r["doc"])
         assert doc["time"] == 1700000000
         assert doc["window_start"] == r["doc_id"].rsplit("$", 1)[1]
+        payload = next(v for (rid, m, ws), v in payloads.items() if ws == r["window_start"]
+                       and f"{rid or 'n/a'}${m or 'n/a'}${doc['window_start']}" == r["doc_id"])
+        changed = {"value", "window_start", "time"}
+        assert {k: v for k, v in doc.items() if k not in changed} == {
+            k: v for k, v in payload.items() if k not in changed}
         match = [v for (rid, m, ws), v in folded.items()
                  if ws == r["window_start"] and (rid or "n/a") + "$" + (m or "n/a") + "$" + doc["window_start"] == r["doc_id"]]
         assert len(match) == 1

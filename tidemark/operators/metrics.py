@@ -145,7 +145,36 @@ def latest_reading(read: DataFrame, keys: list[str] | None = None) -> DataFrame:
     order = F.struct(*READING_ORDER)
     payload = F.struct(*FIELD_NAMES)
     return (read.groupBy(*keys).agg(F.max_by(payload, order).alias("_r"))
-            .select(*[F.col(f"_r.{n}").alias(n) for n in FIELD_NAMES]))
+            .select(*[k for k in keys if k not in FIELD_NAMES],
+                    *[F.col(f"_r.{n}").alias(n) for n in FIELD_NAMES]))
+
+
+GroupStarts = dict[str, dict[int, int]]
+
+
+def group_starts(commits: DataFrame) -> GroupStarts:
+    """Per consumer group and partition, the offset of the next record that it would read.
+
+    The latest commit counts, also where it set the group back. The result has a number per
+    group and partition, so it is small enough for the driver.
+    """
+    last = F.max_by("committed_offset", F.struct("committed_at", "committed_offset"))
+    found: GroupStarts = {}
+    for row in commits.groupBy("group_id", "kafka_partition").agg(last.alias("start")).collect():
+        found.setdefault(row["group_id"], {})[row["kafka_partition"]] = row["start"]
+    return found
+
+
+def read_by_groups(read: DataFrame, starts: GroupStarts) -> DataFrame:
+    """Each record once per group that has it still to read; partitions without a commit whole."""
+    if not starts:
+        return read.withColumn("group_id", F.lit("")).where("false")
+    first = F.create_map(*[F.lit(x) for group, places in starts.items()
+                           for partition, start in places.items()
+                           for x in (f"{partition} {group}", start)])
+    place = F.concat(F.col("kafka_partition").cast("string"), F.lit(" "), F.col("group_id"))
+    groups = read.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in starts])))
+    return groups.where(F.col("kafka_offset") >= F.coalesce(first[place], F.lit(0)))
 
 
 # ---- tumbling windows -------------------------------------------------------------------------
@@ -248,7 +277,8 @@ def window_documents(summary: DataFrame, write_time: Column | None = None) -> Da
     """
     write_time = write_time if write_time is not None else F.unix_seconds(F.current_timestamp())
     start_text = utc_text(F.col("window_start"))
-    as_map = F.try_variant_get(F.try_parse_json(F.col("first_payload")), "$", "map<string,variant>")
+    summary = J.with_parsed_object(summary, F.col("first_payload"), "_payload")
+    as_map = F.try_variant_get(F.col("_payload"), "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: ~k.isin("value", "window_start", "time"))
     added = F.create_map(
         F.lit("value"), F.col("value").cast("variant"),

@@ -42,6 +42,13 @@ def metric_latest(spark: SparkSession, root: str) -> DataFrame:
     return M.latest_reading(M.readings(topic(spark, root)), ["resource_id"])
 
 
+def metric_latest_group_start(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer group, the latest readings among the records it has not read yet."""
+    starts = M.group_starts(spark.read.parquet(f"{root.rstrip('/')}/topic_commits.parquet"))
+    left = M.read_by_groups(M.readings(topic(spark, root)), starts)
+    return M.latest_reading(left, ["group_id", "resource_id"])
+
+
 def metric_latest_per_metric(spark: SparkSession, root: str) -> DataFrame:
     return M.latest_reading(M.readings(topic(spark, root)), ["resource_id", "metric"])
 

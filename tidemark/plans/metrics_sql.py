@@ -41,6 +41,18 @@ SELECT resource, resource_id, metric, value, parent_id FROM (
                                ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
   FROM readings) WHERE rn = 1"""
 
+METRIC_LATEST_GROUP_START_SQL = f"""WITH {READINGS_CTE},
+starts AS (SELECT group_id, kafka_partition, arg_max(committed_offset, committed_at) AS start
+           FROM topic_commits GROUP BY ALL),
+left_over AS (
+  SELECT g.group_id, r.* FROM readings r CROSS JOIN (SELECT DISTINCT group_id FROM topic_commits) g
+  LEFT JOIN starts s ON s.group_id = g.group_id AND s.kafka_partition = r.kafka_partition
+  WHERE r.kafka_offset >= coalesce(s.start, 0))
+SELECT group_id, resource, resource_id, metric, value, parent_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, resource_id
+                               ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM left_over) WHERE rn = 1"""
+
 METRIC_LATEST_PER_METRIC_SQL = f"""WITH {READINGS_CTE}
 SELECT resource, resource_id, metric, value, parent_id FROM (
   SELECT *, row_number() OVER (PARTITION BY resource_id, metric
