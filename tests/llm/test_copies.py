@@ -55,6 +55,20 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == list(range(0, 48, 4))
 
 
+def test_copies_between_unrelated_texts_of_one_template(spark):
+    rng = np.random.default_rng(5)
+    template = [f"common{i}" for i in range(150)]
+    texts = []
+    for pair in range(150):
+        words = template + [f"own{pair}x{i}" for i in range(60)]
+        copy = list(words)
+        for i in rng.choice(len(words), 10, replace=False):
+            copy[i] = f"new{pair}x{i}"
+        texts += [" ".join(words), " ".join(copy)]
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_odd_documents_keep_one_copy_each(spark):
     rows = documents(spark, ODD_TEXTS + ODD_TEXTS, ODD_IDS + ODD_IDS)
     kept = [r.text or "" for r in near_duplicates.keep_one_of_each(rows).collect()]
