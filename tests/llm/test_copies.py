@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from rows import ODD_IDS, ODD_TEXTS, PASSAGE, documents
 
 from tidemark.llm import near_duplicates, repeats
@@ -55,6 +56,19 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == list(range(0, 48, 4))
 
 
+def test_texts_at_the_limit_share_a_sketch():
+    rng = np.random.default_rng(3)
+    texts = []
+    for pair in range(500):
+        words = [f"w{x}" for x in rng.integers(0, 50_000, 300)]
+        copy = list(words)
+        for i in rng.choice(300, 60, replace=False):
+            copy[i] = "changed"
+        texts += [" ".join(words), " ".join(copy)]
+    sketches, _ = near_duplicates.sketch_texts(pa.array(texts))
+    assert (sketches[::2] == sketches[1::2]).any(axis=1).mean() >= 0.98
+
+
 def test_copies_between_unrelated_texts_of_one_template(spark):
     rng = np.random.default_rng(5)
     template = [f"common{i}" for i in range(150)]
