@@ -24,6 +24,21 @@ def test_license_labels(spark, text, labels, words):
     assert (row.labels, row.first_word, row.last_word) == (labels, *words)
 
 
+def test_short_names_tags_and_grants(spark):
+    labels = {
+        "GPLv3, LGPLv2.1 or AGPL3": "agpl-3,gpl-3,lgpl-2.1",
+        "Licensed under Apache 2.0": "apache-2",
+        "Apache 2.0.52 on port 80": "",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms": "bsd",
+        "licensed under the BSD 3-Clause License": "bsd-3",
+    }
+    got = licenses.find_licenses(documents(spark, list(labels))).collect()
+    assert {r.text: r.labels for r in got} == labels
+
+
 def test_license_scan_of_odd_rows(spark):
     assert len(licenses.signatures()) > 200
     rows = documents(spark, ODD_TEXTS, ODD_IDS)

@@ -73,6 +73,37 @@ CC_TERMS = [
     ("by", "by", "attribution"),
 ]
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+# Short names that only count with a version, since alone they mean other things too.
+SHORT_NAMES = [
+    ("apache", ("1 1", "2 0")), ("mpl", ("1 0", "1 1", "2 0")), ("epl", ("1 0", "2 0")),
+    ("eupl", ("1 0", "1 1", "1 2")), ("cddl", ("1 0", "1 1")), ("ofl", ("1 0", "1 1")),
+    ("odbl", ("1 0",)),
+]
+# Names written in one word with their version, as in GPLv3 or LGPL2.1.
+JOINED_NAMES = [
+    ("agpl", ("", "v"), ("1", "3")), ("lgpl", ("", "v"), ("2", "2 1", "3")), ("gpl", ("", "v"), ("1", "2", "3")),
+    ("fdl", ("v",), ("1 1", "1 2", "1 3")), ("apache", ("v",), ("2",)), ("mpl", ("v",), ("1 1", "2")),
+    ("epl", ("v",), ("1", "2")), ("eupl", ("v",), ("1 1", "1 2")),
+]
+# Identifiers of SPDX tags that no other signature finds in the tag.
+SPDX = """
+    0BSD AFL-2.1 AFL-3.0 APSL-2.0 Artistic-1.0 Artistic-2.0 Beerware BlueOak-1.0.0 BSD-4-Clause BSL-1.0
+    BUSL-1.1 CAL-1.0 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0 CPL-1.0 curl ECL-2.0 EFL-2.0 Elastic-2.0
+    Fair FTL HPND ICU IJG Intel IPL-1.0 ISC JSON Libpng libpng-2.0 LPL-1.02 LPPL-1.3c MIT MIT-0
+    MulanPSL-2.0 NASA-1.3 NCSA NTP ODC-By-1.0 OLDAP-2.8 OpenSSL OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01
+    PostgreSQL Python-2.0 QPL-1.0 RPL-1.5 Ruby SISSL Sleepycat SSPL-1.0 TCL Unicode-3.0 UPL-1.0 Vim
+    W3C X11 Zlib ZPL-2.0 ZPL-2.1""".split()
+# Sentences that grant the rights in licenses whose texts often stand without a name.
+GRANTS = [
+    ("bsl", "permission", "is hereby granted free of charge to any person or organization"),
+    ("mit", "permission", "is hereby granted free of charge"),
+    ("isc", "permission", "to use copy modify and (?:or )?distribute this software for any purpose"),
+    ("bsd", "redistribution", "and use in source and binary forms"),
+    ("zlib", "altered", "source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", "software released into the public domain"),
+    *[(name, "licensed", f"under (?:the )?{name}(?! (?:licen|style|[0-9]))")
+      for name in ("mit", "bsd", "isc", "zlib")],
+]
 # Notices that name no license but say something about the rights.
 NOTICES = [
     ("public-domain", "public", "domain"),
@@ -96,17 +127,27 @@ def signatures() -> list[Signature]:
         for version in sorted(versions, key=len, reverse=True):
             short = version.removesuffix(" 0").replace(" ", ".")
             found.append(Signature(f"{label}-{short}", keyword, f"{words} (?:version |v ?)?{version}"))
-            found.append(Signature(f"{label}-{short}", keyword, f"{words} v{version}"))
         found.append(Signature(label, keyword, words))
     for label, short, long in CC_TERMS:
         for keyword, words in (("cc", f"cc {short}"), ("creative", f"creative commons {long}")):
             for version in CC_VERSIONS:
                 name = f"cc-{label}-{version.removesuffix(' 0').replace(' ', '.')}"
-                found += [Signature(name, keyword, f"{words} {version}"),
-                          Signature(name, keyword, f"{words} (?:international |unported |generic )?"
-                                                   f"(?:licen[sc]e )?(?:version |v)?{version}")]
+                found.append(Signature(name, keyword, f"{words} (?:international |unported |generic )?"
+                                                      f"(?:licen[sc]e )?(?:version |v)?{version}"))
             found.append(Signature(f"cc-{label}", keyword, words))
-    return found + [Signature(label, keyword, f"{keyword} {rest}") for label, keyword, rest in NOTICES]
+    for label, versions in SHORT_NAMES:
+        found += [Signature(f"{label}-{version.removesuffix(' 0').replace(' ', '.')}", label,
+                            f"{label} (?:version |v ?)?{version}(?! [0-9])") for version in versions]
+    for label, marks, versions in JOINED_NAMES:
+        for version in versions:
+            major, *minor = version.split()
+            for keyword in (f"{label}{mark}{major}" for mark in marks):
+                found.append(Signature(f"{label}-{version.replace(' ', '.')}", keyword,
+                                       " ".join([keyword, *minor]) + ("" if minor else "(?: 0)?")))
+    for name in SPDX:
+        words = name.lower().replace("-", " ").replace(".", " ")
+        found.append(Signature(name.lower().removesuffix(".0"), "spdx", f"spdx license identifier {words}"))
+    return found + [Signature(label, keyword, f"{keyword} {rest}") for label, keyword, rest in GRANTS + NOTICES]
 
 
 def _count(text: Column, part: str) -> Column:
