@@ -25,7 +25,7 @@ def _norm(v):
         return v.replace(microsecond=v.microsecond)
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict, str)):
+    if hasattr(v, "item") and not getattr(v, "ndim", 0):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
@@ -35,6 +35,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
     return v

@@ -14,7 +14,7 @@ from tidemark.session import run_folder
 from tidemark.sinks.index import ParquetIndex
 from tidemark.sources.shop import ParquetShop
 from tidemark.streaming import jobs
-from tidemark.streaming.keyed_views import KeyedView, catch_up
+from tidemark.streaming.views import PRODUCT_SALES, USER_SPEND, ViewStream
 from tidemark.streaming.replay import FileFeed
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -91,25 +91,23 @@ def test_batch_views_after_each_step(spark, tiny_shop, step):
     assert {r["id"]: r["quantity"] for r in shop.product_sales_cross(spark, root).collect()} == CROSS[step]
 
 
-@pytest.mark.parametrize("spec,want", [(jobs.USER_SPEND, SPEND), (jobs.PRODUCT_SALES, SALES)],
+@pytest.mark.parametrize("spec,want", [(USER_SPEND, SPEND), (PRODUCT_SALES, SALES)],
                          ids=["user_spend", "product_sales"])
-def test_keyed_stream_after_each_batch(spark, tiny_shop, spec, want):
+def test_view_stream_after_each_batch(spark, tiny_shop, spec, want):
     root = _with_changes(spark, tiny_shop, len(STEPS))
     s = ParquetShop(spark, root)
-    run = run_folder(spark, "tiny-keyed")
+    run = run_folder(spark, "tiny-view")
     index = ParquetIndex(spark, f"{run}/index")
     feed = FileFeed(spark, s.changes(), "arrived_at", 86_400, f"{run}/changes")
-    view = KeyedView(spark, spec, index, jobs.JobFolders(run, spec.name))
-    view.load_snapshot(s.snapshot("order_items"), s.snapshot("orders"))
+    view = ViewStream(spark, spec, index, jobs.JobFolders(run, spec.name), merge_every=2)
+    view.load(s.snapshot)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(spec.value, T.LongType())])
-    queries = view.start(feed.stream())
+    assert {r[0]: r[1] for r in index.rows(spec.index, schema).collect()} == want[0]
+    query = view.start(feed.stream())
     try:
-        catch_up(queries)
-        assert {r[0]: r[1] for r in index.rows(spec.index, schema).collect()} == want[0]
         for step in range(1, len(STEPS) + 1):
             feed.push()
-            catch_up(queries)
+            query.processAllAvailable()
             assert {r[0]: r[1] for r in index.rows(spec.index, schema).collect()} == want[step], step
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import metrics
-from tidemark.plans import live
 from tidemark.session import run_folder
 from tidemark.sinks import index
-from tidemark.streaming.jobs import JobFolders
+from tidemark.streaming.jobs import JobFolders, load_mirror_snapshot
 from tidemark.streaming.replay import FileFeed
 
 
@@ -91,16 +90,16 @@ class LiveTable:
 
     def snapshot(self, table):
         self.reads += 1
-        return self.spark.sql(f"SELECT '{table}' id, {self.price} price")
+        return self.spark.sql(f"SELECT '{table}' id, 'x' title, {self.price} price, NULL ctime, NULL utime")
 
 
-def test_views_keep_the_rows_they_started_from(spark):
-    folders = JobFolders(run_folder(spark, "test-live"), "view")
-    table = LiveTable(spark)
-    first = live.stored_snapshot(table, spark, "order_items", folders)
-    table.price = 300
-    again = live.stored_snapshot(table, spark, "order_items", folders)
-    assert first.first().price == again.first().price == 288 and table.reads == 1
+def test_mirrors_load_their_table_once(spark):
+    run = run_folder(spark, "test-live")
+    folders, table, found = JobFolders(run, "mirror"), LiveTable(spark), index.ParquetIndex(spark, f"{run}/index")
+    for price in (288, 300):
+        table.price = price
+        load_mirror_snapshot(spark, table.snapshot, "products", found, "products_sink", folders)
+    assert table.reads == 1 and '"price":288' in found.documents("products_sink").first().doc
 
 
 def test_rows_without_a_time_are_fed_first(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tidemark.plans import metrics, shop
-from tidemark.streaming import backfill, jobs
+from tidemark.streaming import backfill, jobs, views
 from tests.helpers import spark_rows
 
 
@@ -23,17 +23,17 @@ def test_order_items_mirror_stream(spark, sf_small):
 
 
 def test_user_spend_stream(spark, sf_odd):
-    got = backfill.view_backfill(spark, sf_odd, jobs.USER_SPEND, every_seconds=2 * backfill.DAY)
+    got = backfill.view_backfill(spark, sf_odd, views.USER_SPEND, every_seconds=2 * backfill.DAY)
     _same(got, shop.user_spend(spark, sf_odd), ["id", "price1"])
 
 
 def test_product_sales_stream(spark, sf_odd):
-    got = backfill.view_backfill(spark, sf_odd, jobs.PRODUCT_SALES, every_seconds=3 * backfill.DAY)
+    got = backfill.view_backfill(spark, sf_odd, views.PRODUCT_SALES, every_seconds=3 * backfill.DAY)
     _same(got, shop.product_sales(spark, sf_odd), ["id", "quantity"])
 
 
 def test_stream_restart(spark, sf_small):
-    got = backfill.view_backfill(spark, sf_small, jobs.USER_SPEND, every_seconds=2 * backfill.DAY,
+    got = backfill.view_backfill(spark, sf_small, views.USER_SPEND, every_seconds=2 * backfill.DAY,
                                  stop_every=2, name="restart-test")
     _same(got, shop.user_spend(spark, sf_small), ["id", "price1"])
 
@@ -47,9 +47,8 @@ def test_replayed_batch_changes_nothing(spark, sf_small):
     s = ParquetShop(spark, sf_small)
     run = run_folder(spark, "replay-test")
     index = ParquetIndex(spark, f"{run}/index")
-    view = jobs.ViewStream(spark, jobs.USER_SPEND, s.snapshot("order_items"), s.snapshot("orders"),
-                           index, jobs.JobFolders(run, "v"))
-    view.load_snapshot()
+    view = views.ViewStream(spark, views.USER_SPEND, index, jobs.JobFolders(run, "v"), merge_every=2)
+    view.load(s.snapshot)
     changes = s.changes()
     cut = changes.agg(F.percentile_approx("seq", 0.5)).first()[0]
     first, second = changes.where(F.col("seq") <= cut), changes.where(F.col("seq") > cut)
@@ -91,14 +90,3 @@ def test_cdc_ingest_stream(spark, sf_odd):
         part = shop.cdc_changelog(spark, sf_odd, t).selectExpr(f"'{t}' AS source_table", "id", "seq", "op", "ts")
         want = part if want is None else want.unionByName(part)
     _same(got, want, ["source_table", "id", "seq", "op", "ts"])
-
-
-def test_keyed_user_spend_with_restarts(spark, sf_odd):
-    got = backfill.keyed_view_backfill(spark, sf_odd, jobs.USER_SPEND, every_seconds=2 * backfill.DAY,
-                                       stop_every=3, name="keyed-restart-test")
-    _same(got, shop.user_spend(spark, sf_odd), ["id", "price1"])
-
-
-def test_keyed_product_sales(spark, sf_small):
-    got = backfill.keyed_view_backfill(spark, sf_small, jobs.PRODUCT_SALES)
-    _same(got, shop.product_sales(spark, sf_small), ["id", "quantity"])

@@ -108,3 +108,19 @@ def user_spend_published(matched: DataFrame, seed: int = 1) -> DataFrame:
     return (partials.groupBy("user_id")
             .agg(F.max_by(F.col("price1"), F.col("_last_item")).alias("price1"))
             .select(F.col("user_id").alias("id"), "price1"))
+
+
+def order_documents(orders: DataFrame, lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order with its buyer's name and its lines nested inside, in order of line id.
+
+    Names and titles are null if no such user or product exists; an order without lines has an
+    empty list. Lines gather by order, so a hot product or user never gathers in one group.
+    """
+    titled = lines.where("order_id IS NOT NULL").join(
+        products.select(F.col("id").alias("product_id"), "title"), "product_id", "left")
+    line = F.struct("id", "product_id", "title", "price", "quantity")
+    nested = titled.groupBy("order_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    bought = orders.join(users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name")), "user_id", "left")
+    return (bought.join(nested.withColumnRenamed("order_id", "id"), "id", "left")
+            .select("id", "amount", "user_id", "user_name", "ctime", "utime",
+                    F.coalesce("lines", F.array().cast(nested.schema["lines"].dataType)).alias("lines")))

@@ -8,13 +8,13 @@ query. These functions only compose the operators and jobs tested elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sinks.fs import path_exists
 from tidemark.sinks.index import BulkIndex, BulkWriter
 from tidemark.sources.shop import JdbcShop, changes_from_kafka, topic_from_kafka
 from tidemark.streaming import jobs
+from tidemark.streaming.views import ViewSpec, ViewStream
 
 # Index and document type of each job.
 INDEXES = {
@@ -36,50 +36,23 @@ def _index(host: str, job: str) -> BulkIndex:
     return BulkIndex(BulkWriter(host, INDEXES[job][1], writers=WRITERS.get(job)))
 
 
-def stored_snapshot(database: JdbcShop, spark: SparkSession, table: str, folders: jobs.JobFolders) -> DataFrame:
-    """``table`` as it stood when the job first started.
-
-    A view compares every change with the row before it, so the rows it starts from must not
-    follow the live table. They are read once and kept with the job's state; a restart reads
-    the stored rows.
-    """
-    path = f"{folders.state}/snapshot/{table}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        database.snapshot(table).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_mirror(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
                table: str, index_host: str, checkpoint_root: str,
                index_name: str | None = None) -> StreamingQuery:
     """Mirror ``table``: load its snapshot, then follow its changes."""
     job = f"{table}_mirror"
     name = index_name or INDEXES[job][0]
-    index = _index(index_host, job)
-    jobs.load_mirror_snapshot(database.snapshot(table), table, index, name)
+    index, folders = _index(index_host, job), jobs.JobFolders(checkpoint_root, job)
+    jobs.load_mirror_snapshot(spark, database.snapshot, table, index, name, folders)
     changes = changes_from_kafka(spark, kafka, changes_topic)
-    return jobs.mirror_stream(changes, table, index, name, jobs.JobFolders(checkpoint_root, job))
-
-
-def run_keyed_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
-                   spec: jobs.ViewSpec, index_host: str, checkpoint_root: str) -> list[StreamingQuery]:
-    """Maintain ``spec`` (jobs.USER_SPEND or jobs.PRODUCT_SALES) on keyed state: three
-    chained queries whose micro-batches cost what their changes touch."""
-    from tidemark.streaming.keyed_views import KeyedView
-    folders = jobs.JobFolders(checkpoint_root, spec.name)
-    view = KeyedView(spark, spec, _index(index_host, spec.name), folders)
-    view.load_snapshot(*[stored_snapshot(database, spark, t, folders) for t in ("order_items", "orders")])
-    return view.start(changes_from_kafka(spark, kafka, changes_topic))
+    return jobs.mirror_stream(changes, table, index, name, folders)
 
 
 def run_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic: str,
-             spec: jobs.ViewSpec, index_host: str, checkpoint_root: str) -> StreamingQuery:
-    """Maintain ``spec`` with one query that stores each batch's changes and recomputes
-    the touched groups by deltas (see :class:`tidemark.streaming.jobs.ViewStream`)."""
-    folders = jobs.JobFolders(checkpoint_root, spec.name)
-    lines, orders = (stored_snapshot(database, spark, t, folders) for t in ("order_items", "orders"))
-    view = jobs.ViewStream(spark, spec, lines, orders, _index(index_host, spec.name), folders)
-    view.load_snapshot()
+             spec: ViewSpec, index_host: str, checkpoint_root: str) -> StreamingQuery:
+    """Maintain ``spec`` (views.USER_SPEND or views.PRODUCT_SALES) from the shop's current rows on."""
+    view = ViewStream(spark, spec, _index(index_host, spec.name), jobs.JobFolders(checkpoint_root, spec.name))
+    view.load(database.snapshot)
     return view.start(changes_from_kafka(spark, kafka, changes_topic))
 
 

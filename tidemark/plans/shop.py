@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changelog as cl
 from tidemark.operators import refresh, views
-from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, VIEW_ORDER_ITEMS
+from tidemark.schemas import MIRROR_COLUMNS, ORDER_DOCUMENT, SHOP_TABLES, VIEW_ORDER_ITEMS
 from tidemark.session import run_folder
+from tidemark.sinks.documents import keyed_actions
+from tidemark.sinks.index import ParquetIndex
 from tidemark.sources.shop import ParquetShop, conform
 
+ORDER_INDEX = "order_documents_sink"
+
 
 def shop(spark: SparkSession, root: str) -> ParquetShop:
     return ParquetShop(spark, root)
@@ -122,6 +126,25 @@ def broken_references(spark: SparkSession, root: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write one nested document per current order to a new index, and return its documents.
+
+    Deleted orders send a delete, so an index that already holds their documents loses them.
+    """
+    s = shop(spark, root)
+    changes = s.changes()
+    columns = {"orders": ["id", "amount", "user_id", "ctime", "utime"], "users": ["id", "name"],
+               "order_items": ["id", "product_id", "order_id", "price", "quantity"], "products": ["id", "title"]}
+    state = cl.latest_state(s.snapshot("orders"), cl.decode_changes(changes, "orders"), columns["orders"])
+    lines, users, products = (cl.mirror(s.snapshot(t), changes, t, columns[t])
+                              for t in ("order_items", "users", "products"))
+    documents = views.order_documents(state.where("op <> 'd'"), lines, users, products)
+    index = ParquetIndex(spark, run_folder(spark, "order_documents"))
+    index.write(keyed_actions(documents, ORDER_INDEX, ["id"], documents.columns).unionByName(
+        keyed_actions(state.where("op = 'd'"), ORDER_INDEX, ["id"], ["id"], op=F.lit("d"))), ORDER_INDEX, 0)
+    return index.rows(ORDER_INDEX, ORDER_DOCUMENT)
+
+
 def snapshot_matched(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot order lines joined to snapshot orders, no change applied."""
     s = shop(spark, root)

@@ -220,3 +220,38 @@ keys AS (SELECT id, 'order_id' AS column_name, order_id AS missing_id, 'orders'
 SELECT k.id, column_name, missing_id, CASE WHEN e.op = 'd' THEN 'deleted' ELSE 'unknown' END AS state
 FROM keys k LEFT JOIN ends e ON e.source_table = k.named AND e.id = k.missing_id
 WHERE missing_id IS NOT NULL AND (e.op IS NULL OR e.op = 'd')"""
+
+ORDER_DOCUMENTS_SQL = f"""WITH orders AS ({ORDERS_MIRROR_SQL}), users AS ({USERS_MIRROR_SQL}),
+products AS ({PRODUCTS_MIRROR_SQL}),
+lines AS ({mirror_sql("order_items", ["id", "product_id", "order_id", "price", "quantity"])}),
+nested AS (
+  SELECT l.order_id, list(struct_pack(id := l.id, product_id := l.product_id, title := p.title, price := l.price,
+    quantity := l.quantity::DECIMAL(10,0)) ORDER BY l.id) AS lines
+  FROM lines l LEFT JOIN products p ON p.id = l.product_id GROUP BY l.order_id
+)
+SELECT o.id, o.amount, o.user_id, u.name AS user_name, o.ctime, o.utime, coalesce(n.lines, []) AS lines
+FROM orders o LEFT JOIN users u ON u.id = o.user_id LEFT JOIN nested n ON n.order_id = o.id"""
+
+
+def _read_while_changing(table: str, reads: str) -> str:
+    """Current rows of ``table`` from rows read at log positions and the changes they had not seen."""
+    columns = ", ".join(["id", *(column for column, _ in _DECODE[table] if column in ("order_id", "product_id", "price", "user_id"))])
+    return f"""{_decoded_cte(table)},
+{table}_unseen AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.id ORDER BY d.seq DESC) AS rn
+  FROM {table}_decoded d LEFT JOIN shop_change_positions p USING (seq) LEFT JOIN {reads} r ON r.id = d.id
+  WHERE r.id IS NULL OR p.log_file IS NULL OR p.log_file > r.log_file
+    OR (p.log_file = r.log_file AND p.log_pos > r.log_pos)
+),
+{table}_current AS (
+  SELECT {columns} FROM {reads} WHERE id NOT IN (SELECT id FROM {table}_unseen)
+  UNION ALL
+  SELECT {columns} FROM {table}_unseen WHERE rn = 1 AND op <> 'd'
+)"""
+
+
+USER_SPEND_LIVE_START_SQL = f"""WITH {VALID_CHANGES_CTE},
+{_read_while_changing("orders", "shop_order_reads")},
+{_read_while_changing("order_items", "shop_item_reads")}
+SELECT o.user_id AS id, sum(i.price)::BIGINT AS price1
+FROM order_items_current i JOIN orders_current o ON o.id = i.order_id GROUP BY o.user_id"""

@@ -68,6 +68,23 @@ VIEW_ORDER_ITEMS = T.StructType([
     T.StructField("utime", NTZ),
 ])
 
+# One search document per order, with its lines nested inside.
+ORDER_DOCUMENT = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("amount", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("ctime", NTZ),
+    T.StructField("utime", NTZ),
+    T.StructField("lines", T.ArrayType(T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("quantity", T.DecimalType(10, 0)),
+    ]))),
+])
+
 # Change envelope: one committed change of one row.
 CHANGE_ENVELOPE = T.StructType([
     T.StructField("seq", T.LongType()),

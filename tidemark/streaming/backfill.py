@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import metrics as M
 from tidemark.plans.metrics import topic
-from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, TABLE_SCHEMAS
+from tidemark.schemas import MIRROR_COLUMNS, ORDER_DOCUMENT, SHOP_TABLES, TABLE_SCHEMAS
 from tidemark.session import run_folder
 from tidemark.sinks.index import ParquetIndex
 from tidemark.sources.shop import ParquetShop
 from tidemark.streaming import jobs
+from tidemark.streaming.order_documents import OrderDocuments
 from tidemark.streaming.replay import FileFeed
+from tidemark.streaming.views import PRODUCT_SALES, USER_SPEND, ViewSpec, ViewStream
 
 DAY = 86_400
 
@@ -62,7 +64,7 @@ def mirror_backfill(spark: SparkSession, root: str, table: str, index_name: str,
     index = ParquetIndex(spark, f"{run}/index")
     changes = shop.changes().where(F.col("source_table") == table)
     feed = FileFeed(spark, changes, "arrived_at", every_seconds, f"{run}/changes")
-    jobs.load_mirror_snapshot(shop.snapshot(table), table, index, index_name)
+    jobs.load_mirror_snapshot(spark, shop.snapshot, table, index, index_name, folders)
     drive(lambda: jobs.mirror_stream(feed.stream(), table, index, index_name, folders), feed)
     return index.rows(index_name, _mirror_schema(table))
 
@@ -80,39 +82,79 @@ def order_items_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
 VIEW_BUCKET = 2 * DAY  # views replay two days of changes per micro-batch
 
 
-def view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec, every_seconds: int = VIEW_BUCKET,
+def view_backfill(spark: SparkSession, root: str, spec: ViewSpec, every_seconds: int = VIEW_BUCKET,
                   stop_every: int | None = None, name: str | None = None) -> DataFrame:
     shop = ParquetShop(spark, root)
-    run = run_folder(spark, name or f"{spec.name}_stream")
-    folders = jobs.JobFolders(run, spec.name)
+    return run_view(spark, spec, shop.snapshot, shop.changes(), name or f"{spec.name}_stream",
+                    every_seconds, stop_every)
+
+
+def run_view(spark: SparkSession, spec: ViewSpec, read: Callable[[str], DataFrame], changes: DataFrame,
+             name: str, every_seconds: int = VIEW_BUCKET, stop_every: int | None = None) -> DataFrame:
+    """Start a view from the rows that ``read`` gives, replay ``changes`` and return its documents.
+
+    Changes with log positions go with rows that have them.
+    """
+    run = run_folder(spark, name)
     index = ParquetIndex(spark, f"{run}/index")
-    changes = shop.changes().where(F.col("source_table").isin("order_items", "orders"))
-    feed = FileFeed(spark, changes, "arrived_at", every_seconds, f"{run}/changes")
-    view = jobs.ViewStream(spark, spec, shop.snapshot("order_items"), shop.snapshot("orders"), index, folders)
-    view.load_snapshot()
-    drive(lambda: view.start(feed.stream()), feed, stop_every)
+    feed = FileFeed(spark, changes.where(F.col("source_table").isin("order_items", "orders")),
+                    "arrived_at", every_seconds, f"{run}/changes")
+
+    def start() -> StreamingQuery:
+        view = ViewStream(spark, spec, index, jobs.JobFolders(run, spec.name), "log_pos" in changes.columns)
+        view.load(read)
+        return view.start(feed.stream())
+
+    drive(start, feed, stop_every)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(spec.value, T.LongType())])
     return index.rows(spec.index, schema)
 
 
 def user_spend_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Spend per user maintained continuously; the user_prices_sink documents at the end.
-
-    A replay of history moves in large batches, so it uses the single-query view, which
-    runs without Python; :func:`keyed_view_backfill` runs the keyed-state form instead.
-    """
-    return view_backfill(spark, root, jobs.USER_SPEND)
+    """Spend per user maintained continuously; the user_prices_sink documents at the end."""
+    return view_backfill(spark, root, USER_SPEND)
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Sold lines per product maintained continuously; the products_sale_sink documents."""
-    return view_backfill(spark, root, jobs.PRODUCT_SALES)
+    return view_backfill(spark, root, PRODUCT_SALES)
 
 
 def user_spend_stream_with_restarts(spark: SparkSession, root: str, stop_every: int = 3) -> DataFrame:
     """The spend view stopped after every ``stop_every`` batches and resumed from its
     checkpoint each time; ends with the same documents as an uninterrupted run."""
-    return view_backfill(spark, root, jobs.USER_SPEND, stop_every=stop_every, name="stream_restart")
+    return view_backfill(spark, root, USER_SPEND, stop_every=stop_every, name="stream_restart")
+
+
+def user_spend_live_start(spark: SparkSession, root: str, every_seconds: int = VIEW_BUCKET,
+                          stop_every: int | None = 4) -> DataFrame:
+    """Spend per user from a shop that was read once while it kept changing.
+
+    Every row read carries the position in the database's log up to which it holds all changes.
+    The stream starts with the log's first change, and the view leaves out those a row had seen.
+    """
+    reads = {"orders": "shop_order_reads", "order_items": "shop_item_reads"}
+    positions = spark.read.parquet(f"{root}/shop_change_positions.parquet").select("seq", "log_file", "log_pos")
+    return run_view(spark, USER_SPEND, lambda table: spark.read.parquet(f"{root}/{reads[table]}.parquet"),
+                    ParquetShop(spark, root).changes().join(positions, "seq", "left"),
+                    "user_spend_live_start", every_seconds, stop_every)
+
+
+def order_documents_stream(spark: SparkSession, root: str, every_seconds: int = VIEW_BUCKET,
+                           stop_every: int | None = None) -> DataFrame:
+    """Nested order documents maintained continuously; the order_documents_sink documents."""
+    shop = ParquetShop(spark, root)
+    run = run_folder(spark, "order_documents_stream")
+    index = ParquetIndex(spark, f"{run}/index")
+    feed = FileFeed(spark, shop.changes(), "arrived_at", every_seconds, f"{run}/changes")
+
+    def start() -> StreamingQuery:
+        documents = OrderDocuments(spark, index, jobs.JobFolders(run, "order_documents"))
+        documents.load(shop.snapshot)
+        return documents.start(feed.stream())
+
+    drive(start, feed, stop_every)
+    return index.rows("order_documents_sink", ORDER_DOCUMENT)
 
 
 def metric_latest_stream(spark: SparkSession, root: str, every_seconds: int = DAY,
@@ -167,35 +209,3 @@ def orders_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
 def products_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
     """The products mirror as a continuous job; the products_sink documents."""
     return mirror_backfill(spark, root, "products", "products_sink")
-
-
-def keyed_view_backfill(spark: SparkSession, root: str, spec: jobs.ViewSpec,
-                        every_seconds: int = DAY, stop_every: int | None = None,
-                        name: str | None = None) -> DataFrame:
-    """Replay the change log through the keyed-state form of a view (see
-    :mod:`tidemark.streaming.keyed_views`) and return the index documents at the end."""
-    from tidemark.streaming.keyed_views import KeyedView, catch_up
-    shop = ParquetShop(spark, root)
-    run = run_folder(spark, name or f"{spec.name}_keyed")
-    index = ParquetIndex(spark, f"{run}/index")
-    feed = FileFeed(spark, shop.changes(), "arrived_at", every_seconds, f"{run}/changes")
-    view = KeyedView(spark, spec, index, jobs.JobFolders(run, spec.name))
-    view.load_snapshot(shop.snapshot("order_items"), shop.snapshot("orders"))
-    queries = view.start(feed.stream())
-    pushes = 0
-    try:
-        catch_up(queries)
-        while not feed.done:
-            feed.push()
-            catch_up(queries)
-            pushes += 1
-            if stop_every and pushes % stop_every == 0 and not feed.done:
-                for q in queries:
-                    q.stop()
-                queries = view.start(feed.stream())
-        catch_up(queries)
-    finally:
-        for q in queries:
-            q.stop()
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(spec.value, T.LongType())])
-    return index.rows(spec.index, schema)

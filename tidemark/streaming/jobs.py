@@ -1,4 +1,4 @@
-"""Continuous jobs: mirrors, maintained views, latest metrics, windowed folds, change-log ingest.
+"""Continuous jobs: mirrors, latest metrics, windowed folds, change-log ingest.
 
 Every job is a Structured Streaming query whose micro-batches write *batch-scoped* output:
 a batch's index actions and stored changes land in folders named for the batch id, written
@@ -12,17 +12,16 @@ job ever replaces are these batch folders inside its own state and index folders
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import changelog as cl
 from tidemark.operators import metrics as M
-from tidemark.operators import views
 from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, TABLE_SCHEMAS
 from tidemark.sinks.documents import keyed_actions
 from tidemark.sinks.fs import path_exists, write_text
@@ -49,10 +48,18 @@ SNAPSHOT_BATCH = 0  # index batch holding the snapshot load; stream batch b writ
 
 # ---- mirrors -----------------------------------------------------------------------------------
 
-def load_mirror_snapshot(snapshot: DataFrame, table: str, index: ParquetIndex, index_name: str) -> None:
-    """Index every snapshot row at version 0, before the change stream is followed."""
+def load_mirror_snapshot(spark: SparkSession, read: Callable[[str], DataFrame], table: str, index: ParquetIndex,
+                         index_name: str, folders: JobFolders) -> None:
+    """Index every row that ``read`` gives at version 0, before the change stream is followed.
+
+    A restarted job that had loaded them does not read the table again.
+    """
+    loaded = f"{folders.state}/snapshot-loaded"
+    if path_exists(spark, loaded):
+        return
     cols = MIRROR_COLUMNS[table]
-    index.write(keyed_actions(snapshot.select(*cols), index_name, ["id"], cols), index_name, SNAPSHOT_BATCH)
+    index.write(keyed_actions(read(table).select(*cols), index_name, ["id"], cols), index_name, SNAPSHOT_BATCH)
+    write_text(spark, loaded, "")
 
 
 def mirror_stream(changes: DataFrame, table: str, index: ParquetIndex, index_name: str,
@@ -71,184 +78,6 @@ def mirror_stream(changes: DataFrame, table: str, index: ParquetIndex, index_nam
             .option("checkpointLocation", folders.checkpoint).start())
 
 
-# ---- maintained views -----------------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class ViewSpec:
-    """A view over matched lines: per ``key`` group, n lines, total of ``summed`` (or None).
-
-    ``value`` names the published column: the line count when ``summed`` is None, else the
-    sum of ``summed`` (null when every summed value is null).
-    """
-    name: str
-    index: str
-    key: str
-    value: str
-    summed: str | None
-
-
-USER_SPEND = ViewSpec("user_spend", "user_prices_sink", "user_id", "price1", "price")
-PRODUCT_SALES = ViewSpec("product_sales", "products_sale_sink", "product_id", "quantity", None)
-
-ITEM_COLS = ["id", "product_id", "order_id", "price"]
-ORDER_COLS = ["id", "user_id"]
-_LOG_SCHEMAS = {
-    "items": T.StructType([T.StructField("id", T.StringType()), T.StructField("op", T.StringType()),
-                           T.StructField("seq", T.LongType()), T.StructField("product_id", T.StringType()),
-                           T.StructField("order_id", T.StringType()), T.StructField("price", T.LongType()),
-                           T.StructField("batch", T.LongType())]),
-    "orders": T.StructType([T.StructField("id", T.StringType()), T.StructField("op", T.StringType()),
-                            T.StructField("seq", T.LongType()), T.StructField("user_id", T.StringType()),
-                            T.StructField("batch", T.LongType())]),
-    "totals": T.StructType([T.StructField("g", T.StringType()), T.StructField("n", T.LongType()),
-                            T.StructField("total", T.LongType()), T.StructField("valued", T.LongType()),
-                            T.StructField("batch", T.LongType())]),
-}
-
-
-def _old_and_new(history: DataFrame, cols: list[str], batch_id: int) -> DataFrame:
-    """Per id: ``new`` (deciding row after the batch) and ``old`` (before it), as structs
-    (op, cols...); one shuffle of the given history rows."""
-    row = F.struct("op", *[c for c in cols if c != "id"])
-    earlier = F.when(F.col("batch") < batch_id, F.col("seq"))
-    return (history.groupBy("id")
-            .agg(F.max_by(row, F.col("seq")).alias("new"), F.max_by(row, earlier).alias("old")))
-
-
-def _live(versions: DataFrame, which: str, cols: list[str]) -> DataFrame:
-    v = F.col(which)
-    return (versions.where(v.isNotNull() & (v["op"] != "d"))
-            .select("id", *[v[c].alias(c) for c in cols if c != "id"]))
-
-
-class ViewStream:
-    """Keep a view's index equal to the view over the snapshot plus the changes so far.
-
-    Per micro-batch, with work bounded by what the batch touches:
-
-    1. store the batch's decoded changes (batch-scoped folders, so a redone batch
-       replaces itself);
-    2. old and new versions of the changed lines, read through semi-joins on their ids;
-       the orders touched are the changed orders plus each changed line's old and new
-       order;
-    3. old and new matched lines of the touched orders (lines found by any version's
-       order_id, then decided by seq) give signed per-group deltas: line count, total
-       and count of non-null summed values;
-    4. stored group totals plus the deltas give the new totals, stored per batch; groups
-       left with lines are upserted, groups left with none are deleted.
-
-    Big tables are only scanned and probed against small key sets (adaptive execution
-    broadcasts those sets when measured small); a hot group is never recounted from its
-    lines, only moved by its delta.
-    """
-
-    def __init__(self, spark: SparkSession, spec: ViewSpec, snapshot_items: DataFrame,
-                 snapshot_orders: DataFrame, index: ParquetIndex, folders: JobFolders):
-        self.spark = spark
-        self.spec = spec
-        self.snap_items = snapshot_items.select(*ITEM_COLS)
-        self.snap_orders = snapshot_orders.select(*ORDER_COLS)
-        self.index = index
-        self.folders = folders
-
-    # group contributions of matched lines: n, total, valued
-    def _contrib(self, matched: DataFrame, sign: int) -> DataFrame:
-        summed = self.spec.summed
-        total = F.coalesce(F.col(summed), F.lit(0)) if summed else F.lit(0)
-        valued = F.col(summed).isNotNull().cast("bigint") if summed else F.lit(1).cast("bigint")
-        return matched.select(F.col(self.spec.key).alias("g"), F.lit(sign).cast("bigint").alias("n"),
-                              (total * sign).cast("bigint").alias("total"), (valued * sign).alias("valued"))
-
-    def _actions(self, totals: DataFrame, version: int) -> DataFrame:
-        spec = self.spec
-        if spec.summed:
-            value = F.when(F.col("valued") > 0, F.col("total"))
-        else:
-            value = F.col("n")
-        rows = totals.select(F.col("g").alias("id"), value.cast("bigint").alias(spec.value),
-                             F.when(F.col("n") > 0, "u").otherwise("d").alias("_op"))
-        return keyed_actions(rows, spec.index, ["id"], ["id", spec.value],
-                             version=F.lit(version), op=F.col("_op"))
-
-    def load_snapshot(self) -> None:
-        """Publish the totals of the snapshot, unless an earlier start of the job did."""
-        loaded = f"{self.folders.state}/snapshot-loaded"
-        if path_exists(self.spark, loaded):
-            return
-        matched = views.items_join_orders(self.snap_items, self.snap_orders)
-        totals = (self._contrib(matched, 1).groupBy("g")
-                  .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("valued").alias("valued")))
-        totals.write.mode("overwrite").parquet(f"{self.folders.state}/totals/batch={SNAPSHOT_BATCH}")
-        self.index.write(self._actions(self._read("totals"), SNAPSHOT_BATCH), self.spec.index, SNAPSHOT_BATCH)
-        write_text(self.spark, loaded, "")
-
-    def _read(self, kind: str) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMAS[kind]).parquet(f"{self.folders.state}/{kind}")
-
-    def _history(self, snapshot: DataFrame, log: DataFrame, ids: DataFrame, cols: list[str]) -> DataFrame:
-        snap = (snapshot.join(ids, "id", "left_semi")
-                .select("id", F.lit("r").alias("op"), F.lit(0).cast("bigint").alias("seq"),
-                        *[c for c in cols if c != "id"], F.lit(-1).cast("bigint").alias("batch")))
-        return snap.unionByName(log.join(ids, "id", "left_semi").select(snap.columns))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.folders.state
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        items_b = cl.decode_changes(batch, "order_items").select("id", "op", "seq", *ITEM_COLS[1:])
-        orders_b = cl.decode_changes(batch, "orders").select("id", "op", "seq", *ORDER_COLS[1:])
-        items_b.write.mode("overwrite").parquet(f"{state}/items/batch={batch_id}")
-        orders_b.write.mode("overwrite").parquet(f"{state}/orders/batch={batch_id}")
-        upto = F.col("batch") <= batch_id
-        items_log = self._read("items").where(upto)
-        orders_log = self._read("orders").where(upto)
-        this_batch = F.col("batch") == batch_id
-
-        changed_lines = items_log.where(this_batch).select("id").distinct()
-        line_vers = _old_and_new(self._history(self.snap_items, items_log, changed_lines, ITEM_COLS),
-                                 ITEM_COLS, batch_id)
-        touched = (orders_log.where(this_batch).select(F.col("id").alias("order_id"))
-                   .unionByName(line_vers.select(F.col("old.order_id").alias("order_id")))
-                   .unionByName(line_vers.select(F.col("new.order_id").alias("order_id")))
-                   .where(F.col("order_id").isNotNull()).distinct()
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        touched_ids = touched.select(F.col("order_id").alias("id"))
-
-        candidates = (self.snap_items.join(touched, "order_id", "left_semi").select("id")
-                      .unionByName(items_log.join(touched, "order_id", "left_semi").select("id"))
-                      .distinct())
-        lines = _old_and_new(self._history(self.snap_items, items_log, candidates, ITEM_COLS),
-                             ITEM_COLS, batch_id)
-        orders = _old_and_new(self._history(self.snap_orders, orders_log, touched_ids, ORDER_COLS),
-                              ORDER_COLS, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-
-        def matched(which: str) -> DataFrame:
-            live_lines = _live(lines, which, ITEM_COLS).join(touched, "order_id", "left_semi")
-            return views.items_join_orders(live_lines, _live(orders, which, ORDER_COLS))
-
-        deltas = (self._contrib(matched("new"), 1).unionByName(self._contrib(matched("old"), -1))
-                  .groupBy("g").agg(F.sum("n").alias("dn"), F.sum("total").alias("dt"),
-                                    F.sum("valued").alias("dv")))
-        version = batch_id + 1
-        stored = self._read("totals").where(F.col("batch") < version)
-        old = (stored.join(deltas.select("g"), stored["g"].eqNullSafe(deltas["g"]), "left_semi")
-               .groupBy("g").agg(F.max_by(F.struct("n", "total", "valued"), F.col("batch")).alias("o")))
-        new = (deltas.join(old, deltas["g"].eqNullSafe(old["g"]), "left")
-               .select(deltas["g"],
-                       (F.coalesce(F.col("o.n"), F.lit(0)) + F.col("dn")).alias("n"),
-                       (F.coalesce(F.col("o.total"), F.lit(0)) + F.col("dt")).alias("total"),
-                       (F.coalesce(F.col("o.valued"), F.lit(0)) + F.col("dv")).alias("valued"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        new.write.mode("overwrite").parquet(f"{state}/totals/batch={version}")
-        self.index.write(self._actions(new, version), self.spec.index, version)
-        for frame in (new, touched, lines, orders, batch):
-            frame.unpersist()
-
-    def start(self, changes: DataFrame) -> StreamingQuery:
-        return (changes.writeStream.foreachBatch(self.apply)
-                .option("checkpointLocation", self.folders.checkpoint).start())
-
-
 # ---- metric topic ---------------------------------------------------------------------------------
 
 def metric_latest_stream(records: DataFrame, index: ParquetIndex, folders: JobFolders,
