@@ -33,6 +33,16 @@ def test_banded_distance():
         assert near_duplicates.similar(a, b, 0.6) == (want <= int(0.4 * max(len(a), len(b)) + 1e-9))
 
 
+def test_word_bins_never_ask_for_more_edits_than_needed():
+    draw = random.Random(11)
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(9)], k=draw.randrange(1, 30))) for _ in range(120)]
+    texts += ["same " * 300, "same " * 900]
+    bins = near_duplicates.word_bins(near_duplicates.hashed(near_duplicates.word_lists(pa.array(texts))))
+    least = near_duplicates.edits_needed(bins[:-1], bins[1:])
+    true = [edit_distance(a.split(), b.split()) for a, b in zip(texts, texts[1:])]
+    assert all(x <= y for x, y in zip(least, true)) and sum(least > 0) > 100
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id a", "id + 1 b").union(spark.sql("SELECT 100L, 101L"))
     got = {r.node: r.root for r in components(links, run_folder(spark, "test-links")).collect()}
