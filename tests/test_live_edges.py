@@ -2,56 +2,62 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import metrics
+from tidemark.plans import shop
 from tidemark.session import run_folder
 from tidemark.sinks import index
+from tidemark.sources import ranges
+from tidemark.sources.shop import range_predicates
 from tidemark.streaming.jobs import JobFolders, load_mirror_snapshot
 from tidemark.streaming.replay import FileFeed
 
 
-def session(answers, monkeypatch):
-    """A bulk session whose requests get ``answers`` in turn, each (status, item statuses)."""
-    sent = []
-    found = index._BulkSession("http://nowhere", None, index.FlushPolicy(backoff_s=0))
+def sent(rows, answer, **policy):
+    """Ids of each request; ``answer`` gives the status of an action, or of the request if it is None."""
+    requests = []
 
-    def post(body):
-        lines = body.decode().splitlines()
-        actions = [line for line in lines if '"_id"' in line]
-        sent.append(len(actions))
-        status, action, item = answers.pop(0) if answers else (200, "index", 200)
-        return status, {"items": [{action: {"status": item}}]}
+    def target(body):
+        actions = [json.loads(line) for line in body.decode().splitlines() if '"_id"' in line]
+        requests.append([next(iter(a.values()))["_id"] for a in actions])
+        status = answer(len(requests), None)
+        return status or 200, {"items": [{k: {"status": answer(len(requests), v["_id"])}}
+                                         for a in actions for k, v in a.items()]}
 
-    monkeypatch.setattr(found, "_post", post)
-    return found, sent
+    for _ in index.BulkSession(target, None, index.FlushPolicy(backoff_s=0, **policy)).requests(rows):
+        pass
+    return requests
 
 
 def row(i, action="index"):
     return {"index": "x", "doc_id": str(i), "action": action, "version": 1, "doc": "{}"}
 
 
-def test_flush_after_42_actions_and_retry(monkeypatch):
-    found, sent = session([(200, "index", 429), (429, "index", 200)], monkeypatch)
-    for i in range(43):
-        found.add(row(i))
-    assert sent == [42, 42, 42]
-    found.flush()
-    assert sent[3:] == [1]
+def test_only_rejected_actions_are_sent_again():
+    requests = sent(map(row, range(43)), lambda n, i: 429 if n == 1 and i in ("3", "41") else i and 200)
+    assert requests == [[str(i) for i in range(42)], ["3", "41", "42"]]
+    requests = sent(map(row, range(2)), lambda n, i: 429 if n == 1 and i is None else i and 200)
+    assert requests == [["0", "1"]] * 2
+
+
+def test_actions_rejected_for_good_raise():
+    with pytest.raises(RuntimeError):
+        sent([row(1)], lambda n, i: i and 429, max_retries=2)
 
 
 @pytest.mark.parametrize("action, status, lost", [
     ("index", 404, True), ("delete", 404, False), ("index", 409, False), ("index", 400, True)])
-def test_lost_writes_raise(monkeypatch, action, status, lost):
-    found, _ = session([(200, action, status)], monkeypatch)
-    found.add(row(1, action))
+def test_lost_writes_raise(action, status, lost):
     if lost:
         with pytest.raises(RuntimeError):
-            found.flush()
+            sent([row(1, action)], lambda n, i: i and status)
     else:
-        found.flush()
+        assert sent([row(1, action)], lambda n, i: i and status) == [["1"]]
 
 
 @pytest.mark.parametrize("text, value", [
@@ -108,3 +114,24 @@ def test_rows_without_a_time_are_fed_first(spark):
     feed = FileFeed(spark, rows, "at", 3600, folder)
     assert feed.push() and [r.id for r in spark.read.parquet(f"{folder}/stream/b00000000").collect()] == [2]
     assert not feed.push()
+
+
+def test_ranges_hold_every_key_once(spark, sf_small):
+    rows = shop.parallel_read_ranges(spark, sf_small).collect()
+    for table in ("products", "users", "orders", "order_items"):
+        ranges = sorted((r for r in rows if r.table_name == table), key=lambda r: r.range_no)
+        ids = sorted(r.id for r in spark.read.parquet(f"{sf_small}/shop_{table}.parquet").select("id").collect())
+        assert [r.to_id for r in ranges[:-1]] == [r.from_id for r in ranges[1:]]
+        assert ranges[0].from_id is None and ranges[-1].to_id is None and len(ranges) == 5
+        for r in ranges:
+            assert r.rows == sum((r.from_id or "") <= i and (r.to_id is None or i < r.to_id) for i in ids)
+            assert abs(r.rows - len(ids) / 5) <= len(ids) / 50 + 1
+
+
+def test_ranges_of_a_sample_are_even(spark):
+    keys = spark.range(40_000).selectExpr("cast(id * 7 AS string) id")
+    found = ranges.table_ranges(keys, "id", 4, sample_keys=8_000)
+    sizes = [keys.where(ranges.in_range("id", r)).count() for r in found]
+    assert sum(sizes) == 40_000 and all(abs(size - 10_000) < 1_000 for size in sizes)
+    assert ranges.even_ranges([], 3) == [(None, None)] and ranges.even_ranges(["a", "a", "b"], 3) == [(None, "b"), ("b", None)]
+    assert range_predicates([(None, "o'b"), ("o'b", None)]) == ["(id < 'o''b') OR id IS NULL", "id >= 'o''b'"]

@@ -14,8 +14,10 @@ from tidemark.operators import changelog as cl
 from tidemark.operators import refresh, views
 from tidemark.schemas import MIRROR_COLUMNS, ORDER_DOCUMENT, SHOP_TABLES, VIEW_ORDER_ITEMS
 from tidemark.session import run_folder
+from tidemark.sinks.bulk import checksum
 from tidemark.sinks.documents import keyed_actions
 from tidemark.sinks.index import ParquetIndex
+from tidemark.sources.ranges import read_in_ranges, table_ranges
 from tidemark.sources.shop import ParquetShop, conform
 
 ORDER_INDEX = "order_documents_sink"
@@ -239,6 +241,26 @@ def product_sales_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return written(spark, out.withColumnRenamed("amount", "quantity"), "product_sales_refresh")
 
 
+def parallel_read_ranges(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Even ranges of each table's text id, with the rows that reading each range gives.
+
+    All ranges are read in parallel; the job fails if together they are not exactly the table.
+    """
+    found = []
+    for table in SHOP_TABLES:
+        ids = shop(spark, root).snapshot(table).select("id")
+        ranges = table_ranges(ids, "id", n)
+        bounds = spark.createDataFrame([(table, i, *r) for i, r in enumerate(ranges, 1)],
+                                       "table_name string, range_no int, from_id string, to_id string")
+        read = read_in_ranges(ids, "id", ranges)
+        if checksum(read.select("id")) != checksum(ids):
+            raise RuntimeError(f"the ranges of {table} do not hold each of its rows once")
+        rows = read.groupBy("range_no").agg(F.count("*").alias("rows"))
+        found.append(bounds.join(rows, "range_no", "left").select(
+            "table_name", "range_no", "from_id", "to_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    return found[0].union(found[1]).union(found[2]).union(found[3])
+
+
 def write_compacted_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the compacted log (with row images) partitioned by table to a new folder
     ``out``; return (source_table, id, op, seq) read back. Later runs start from it."""

@@ -14,8 +14,11 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,88 +75,124 @@ class FlushPolicy:
     backoff_s: float = 1.0
 
 
+REQUEST_LOG = "request string, doc_id string, action string, status int"
+
+
+class HttpTarget:
+    """The bulk endpoint of a search cluster: takes a request body, gives its status and answers."""
+
+    def __init__(self, host: str):
+        self.host = host.rstrip("/")
+
+    def __call__(self, body: bytes) -> tuple[int, dict]:
+        req = urllib.request.Request(f"{self.host}/_bulk", data=body, method="POST",
+                                     headers={"Content-Type": "application/x-ndjson"})
+        try:
+            with urllib.request.urlopen(req, timeout=300) as resp:
+                return resp.status, json.loads(resp.read() or b"{}")
+        except urllib.error.HTTPError as err:
+            return err.code, {}
+
+
 class BulkWriter:
     """Send action rows to ``<host>/_bulk`` from each partition, with external versions.
 
-    ``writers`` sets how many partitions send at once. Rejected items (HTTP 429 or a per-item 429) are retried with back-off; a version
-    conflict (409) means a newer write is already stored and is not an error. Nor is a delete
-    of a document that is not there (404); for any other action a 404 means the index itself
-    is missing, so it raises.
+    ``writers`` sets how many partitions send at once. Rejected actions (429, for the request or for
+    one action) are sent again in a later request, after a pause if nothing else is waiting;
+    accepted ones are not. A version conflict (409) means a newer write is already stored and is not
+    an error. Nor is a delete of a document that is not there (404); for any other action a 404 means
+    the index itself is missing, so it raises. ``target`` makes what a partition sends its requests to.
     """
 
     def __init__(self, host: str, doc_type: str | None = None, policy: FlushPolicy | None = None,
-                 writers: int | None = None):
-        self.host = host.rstrip("/")
-        self.doc_type = doc_type
+                 writers: int | None = None, target: Callable[[str], Callable[[bytes], tuple[int, dict]]] = HttpTarget):
+        self.host, self.doc_type, self.writers, self.target = host, doc_type, writers, target
         self.policy = policy or FlushPolicy()
-        self.writers = writers
+
+    def _spread(self, actions: DataFrame) -> DataFrame:
+        actions = actions.select(*ACTION_COLUMNS)
+        return actions.repartition(self.writers, "doc_id") if self.writers else actions
 
     def write(self, actions: DataFrame) -> None:
-        host, doc_type, policy = self.host, self.doc_type, self.policy
+        """Return when every action was accepted."""
+        host, doc_type, policy, target = self.host, self.doc_type, self.policy, self.target
 
         def send_partition(rows):
-            sender = _BulkSession(host, doc_type, policy)
-            for row in rows:
-                sender.add(row)
-            sender.flush()
+            for _ in BulkSession(target(host), doc_type, policy).requests(rows):
+                pass
 
-        actions = actions.select(*ACTION_COLUMNS)
-        if self.writers:
-            actions = actions.repartition(self.writers, "doc_id")
-        actions.foreachPartition(send_partition)
+        self._spread(actions).foreachPartition(send_partition)
+
+    def write_logged(self, actions: DataFrame, folder: str) -> DataFrame:
+        """As ``write``, and keep in ``folder`` a log of every request, its actions and their answers."""
+        host, doc_type, policy, target = self.host, self.doc_type, self.policy, self.target
+
+        def send_batches(batches):
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for answers in BulkSession(target(host), doc_type, policy).requests(rows):
+                request = uuid.uuid4().hex
+                yield pa.RecordBatch.from_pylist(
+                    [{"request": request, "doc_id": row["doc_id"], "action": row["action"], "status": status}
+                     for row, status in answers],
+                    pa.schema([("request", pa.string()), ("doc_id", pa.string()), ("action", pa.string()),
+                               ("status", pa.int32())]))
 
+        self._spread(actions).mapInArrow(send_batches, REQUEST_LOG).write.parquet(folder)
+        return actions.sparkSession.read.schema(REQUEST_LOG).parquet(folder)
 
-class _BulkSession:
-    def __init__(self, host, doc_type, policy):
-        self.host, self.doc_type, self.policy = host, doc_type, policy
-        self.lines: list[str] = []
-        self.count = 0
+
+class BulkSession:
+    """Requests of one partition to ``target``; actions wait in a queue until they are accepted."""
+
+    def __init__(self, target: Callable[[bytes], tuple[int, dict]], doc_type: str | None, policy: FlushPolicy):
+        self.target, self.doc_type, self.policy = target, doc_type, policy
+        self.waiting: list[tuple[dict, str, int]] = []  # row, its lines, times it was rejected
         self.size = 0
         self.started = time.monotonic()
 
-    def add(self, row) -> None:
+    def requests(self, rows: Iterable) -> Iterator[list[tuple[dict, int]]]:
+        """Send all ``rows``; gives the actions of each request with their status."""
+        for row in rows:
+            self._queue(row, 0)
+            p = self.policy
+            if (len(self.waiting) >= p.max_actions or self.size >= p.max_bytes
+                    or time.monotonic() - self.started >= p.interval_s):
+                yield self._send()
+        while self.waiting:
+            rejected = max(times for _, _, times in self.waiting)
+            if rejected:
+                time.sleep(self.policy.backoff_s * 2 ** (rejected - 1))
+            yield self._send()
+
+    def _queue(self, row, rejected: int) -> None:
         meta = {"_index": row["index"], "_id": row["doc_id"],
                 "version": row["version"], "version_type": "external_gte"}
         if self.doc_type:
             meta["_type"] = self.doc_type
-        lines = [json.dumps({row["action"]: meta})]
+        lines = json.dumps({row["action"]: meta}) + "\n"
         if row["action"] == "index":
-            lines.append(row["doc"])
-        self.lines.extend(lines)
-        self.count += 1
-        self.size += sum(len(x) + 1 for x in lines)
-        p = self.policy
-        if (self.count >= p.max_actions or self.size >= p.max_bytes
-                or time.monotonic() - self.started >= p.interval_s):
-            self.flush()
-
-    def flush(self) -> None:
-        if not self.lines:
-            return
-        body = ("\n".join(self.lines) + "\n").encode("utf-8")
-        for attempt in range(self.policy.max_retries + 1):
-            status, result = self._post(body)
-            retry = status == 429 or any(
-                next(iter(item.values())).get("status") == 429 for item in result.get("items", []))
-            if not retry:
-                failed = [item for item in result.get("items", []) if _is_lost(item)]
-                if status >= 400 or failed:
-                    raise RuntimeError(f"bulk request failed: {status} {failed[:3]}")
-                break
-            time.sleep(self.policy.backoff_s * (2 ** attempt))
-        else:
-            raise RuntimeError("bulk request still rejected after retries")
-        self.lines, self.count, self.size = [], 0, 0
-        self.started = time.monotonic()
+            lines += row["doc"] + "\n"
+        self.waiting.append((row, lines, rejected))
+        self.size += len(lines)
 
-    def _post(self, body: bytes):
-        req = urllib.request.Request(f"{self.host}/_bulk", data=body, method="POST",
-                                     headers={"Content-Type": "application/x-ndjson"})
-        try:
-            with urllib.request.urlopen(req, timeout=300) as resp:
-                return resp.status, json.loads(resp.read() or b"{}")
-        except urllib.error.HTTPError as err:
-            return err.code, {}
+    def _send(self) -> list[tuple[dict, int]]:
+        sent, self.waiting, self.size = self.waiting, [], 0
+        self.started = time.monotonic()
+        status, result = self.target("".join(lines for _, lines, _ in sent).encode("utf-8"))
+        if status >= 400 and status != 429:
+            raise RuntimeError(f"bulk request failed: {status}")
+        items = [{row["action"]: {"status": status}} for row, _, _ in sent] if status == 429 else result["items"]
+        answers = []
+        for (row, _, rejected), item in zip(sent, items, strict=True):
+            answer = next(iter(item.values())).get("status", 200)
+            answers.append((row, answer))
+            if answer == 429:
+                if rejected == self.policy.max_retries:
+                    raise RuntimeError(f"action still rejected after {rejected} retries: {row['doc_id']}")
+                self._queue(row, rejected + 1)
+            elif _is_lost(item):
+                raise RuntimeError(f"write lost: {item}")
+        return answers
 
 
 def _is_lost(item: dict) -> bool:

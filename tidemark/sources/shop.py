@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import CHANGE_ENVELOPE, TABLE_SCHEMAS, TOPIC_RECORD
+from tidemark.sources.ranges import SAMPLE_KEYS, Range, even_ranges
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -23,6 +24,20 @@ def conform(df: DataFrame, schema) -> DataFrame:
     ])
 
 
+def range_predicates(ranges: list[Range], key: str = "id") -> list[str]:
+    """The ranges as SQL conditions on the raw key; rows without a key are in the first one."""
+    def quoted(value: str) -> str:
+        return "'" + value.replace("'", "''") + "'"
+
+    found = []
+    for first, beyond in ranges:
+        sides = ([f"{key} >= {quoted(first)}"] if first is not None else []) + (
+            [f"{key} < {quoted(beyond)}"] if beyond is not None else [])
+        inside = " AND ".join(sides) or "1 = 1"
+        found.append(f"({inside}) OR {key} IS NULL" if first is None else inside)
+    return found
+
+
 class ParquetShop:
     """A shop database landed as Parquet: ``<root>/<prefix><table>.parquet`` per table.
 
@@ -52,29 +67,28 @@ class ParquetShop:
 class JdbcShop:
     """A shop database read over JDBC, each snapshot in parallel ranges of its key.
 
-    Ids are decimal text, so ranges are taken over ``key_expr`` (by default the id read as
-    a number); ``partitions`` range queries run at once, one per task. Changes come from the
-    change topic (:func:`changes_from_kafka`), not from the database.
+    Ranges are cut from a sample of the ids and ask for the raw id, so the database answers each
+    from its primary index; one task reads one range. ``hash_expr`` is a whole number that chooses the
+    sample. Changes come from the change topic (:func:`changes_from_kafka`), not from the database.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
-                 partitions: int = 64, key_expr: str = "CAST(id AS UNSIGNED)"):
+                 partitions: int = 64, hash_expr: str = "CRC32(id)"):
         self.spark = spark
         self.url = url
         self.properties = properties
         self.partitions = partitions
-        self.key_expr = key_expr
+        self.hash_expr = hash_expr
+
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({sql}) q", properties=self.properties)
 
     def key_ranges(self, table: str) -> list[str]:
-        bounds = self.spark.read.jdbc(
-            self.url, f"(SELECT MIN({self.key_expr}) lo, MAX({self.key_expr}) hi "
-                      f"FROM {table}) b", properties=self.properties).first()
-        lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
-        step = max(1, (hi - lo + self.partitions) // self.partitions)
-        cuts = list(range(lo, hi + 1, step)) + [hi + 1]
-        preds = [f"{self.key_expr} >= {a} AND {self.key_expr} < {b}"
-                 for a, b in zip(cuts, cuts[1:])]
-        return preds + [f"{self.key_expr} IS NULL"]
+        """Predicates that together hold every row once, in the database's own order of ids."""
+        rows = self._query(f"SELECT COUNT(*) n FROM {table}").first()["n"]
+        every = max(1, int(rows) // SAMPLE_KEYS)
+        sample = self._query(f"SELECT id FROM {table} WHERE MOD({self.hash_expr}, {every}) = 0 ORDER BY id LIMIT {4 * SAMPLE_KEYS}")
+        return range_predicates(even_ranges([row["id"] for row in sample.collect()], self.partitions))
 
     def snapshot(self, table: str) -> DataFrame:
         df = self.spark.read.jdbc(self.url, table, predicates=self.key_ranges(table),
