@@ -14,7 +14,7 @@ from tidemark.session import run_folder
 from tidemark.sinks import index
 from tidemark.sources import ranges
 from tidemark.sources.shop import range_predicates
-from tidemark.streaming.jobs import JobFolders, load_mirror_snapshot
+from tidemark.streaming.jobs import JobFolders, _fold_sorted, load_mirror_snapshot
 from tidemark.streaming.replay import FileFeed
 
 
@@ -86,6 +86,8 @@ def test_fold_of_extreme_values(spark, values, want):
     rows = rows.selectExpr("*", "'a' resource", "'b' parent_id", "'{}' payload",
                            "timestamp_seconds(1000000 + kafka_offset) kafka_ts")
     assert [r.value for r in metrics.window_fold(rows).collect()] == [want]
+    readings = F.array_sort(F.collect_list(F.struct("kafka_offset", "value")))
+    assert rows.agg(readings.alias("r")).select(_fold_sorted(F.col("r"))).first()[0] == want
 
 
 class LiveTable:

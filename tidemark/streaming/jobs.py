@@ -102,10 +102,15 @@ def metric_latest_stream(records: DataFrame, index: ParquetIndex, folders: JobFo
 
 
 def _fold_sorted(readings_col: F.Column) -> F.Column:
-    """Alternating sum of an ordered array of (…, value) structs, last value positive."""
+    """Alternating sum of an ordered array of (…, value) structs, last value positive.
+
+    Null if a value is null or the result is beyond 64 bits; sums on the way may be.
+    """
     n = F.size(readings_col)
-    signed = F.transform(readings_col, lambda x, i: F.when((n - 1 - i) % 2 == 0, x["value"]).otherwise(-x["value"]))
-    return F.aggregate(signed, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    wide = F.transform(readings_col, lambda x: x["value"].cast("decimal(20,0)"))
+    signed = F.transform(wide, lambda v, i: F.when((n - 1 - i) % 2 == 0, v).otherwise(-v))
+    total = F.aggregate(signed, F.lit(0).cast("decimal(38,0)"), lambda acc, v: (acc + v).cast("decimal(38,0)"))
+    return total.try_cast("bigint")
 
 
 def window_fold_stream(records: DataFrame, index: ParquetIndex, folders: JobFolders,
