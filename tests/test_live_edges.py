@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import metrics
-from tidemark.plans import shop
+from tidemark.plans import live, shop
 from tidemark.session import run_folder
 from tidemark.sinks import index
 from tidemark.sources import ranges
@@ -137,3 +137,21 @@ def test_ranges_of_a_sample_are_even(spark):
     assert sum(sizes) == 40_000 and all(abs(size - 10_000) < 1_000 for size in sizes)
     assert ranges.even_ranges([], 3) == [(None, None)] and ranges.even_ranges(["a", "a", "b"], 3) == [(None, "b"), ("b", None)]
     assert range_predicates([(None, "o'b"), ("o'b", None)]) == ["(id < 'o''b') OR id IS NULL", "id >= 'o''b'"]
+
+
+@pytest.mark.parametrize("run, job", [(live.run_metric_latest, "metric_latest_stream"),
+                                      (live.run_metric_window_fold, "window_fold_stream")])
+def test_metric_jobs_start_where_their_group_committed(spark, monkeypatch, run, job):
+    """Commits made up for the test; the Kafka reader and the job only record what they are given."""
+    def commits(*rows):
+        return spark.createDataFrame(rows, "group_id string, kafka_partition int, at int, committed_offset long").selectExpr(
+            "group_id", "kafka_partition", "timestamp_seconds(at) committed_at", "committed_offset")
+
+    given = []
+    monkeypatch.setattr(live, "topic_from_kafka", lambda spark, servers, topic, offsets, group: given.append(
+        (json.loads(offsets), group)))
+    monkeypatch.setattr(live.jobs, job, lambda records, index, folders: None)
+    root = run_folder(spark, "test-offsets")
+    for table in (commits(("g", 0, 1, 50), ("g", 0, 2, 40), ("g", 2, 1, 7), ("other", 1, 1, 9)), commits(("g", 0, 3, 99))):
+        run(spark, "nowhere", "metrics", 3, "g", table, "http://nowhere", root)
+    assert given == [({"metrics": {"0": 40, "1": -2, "2": 7}}, "g")] * 2

@@ -8,7 +8,7 @@ query. These functions only compose the operators and jobs tested elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sinks.index import BulkIndex, BulkWriter
@@ -56,19 +56,24 @@ def run_view(spark: SparkSession, database: JdbcShop, kafka: str, changes_topic:
     return view.start(changes_from_kafka(spark, kafka, changes_topic))
 
 
-def run_metric_latest(spark: SparkSession, kafka: str, topic: str, group_id: str,
-                      index_host: str, checkpoint_root: str,
-                      starting_offsets: str = "earliest") -> StreamingQuery:
-    """Latest reading per resource into index test_sink."""
-    records = topic_from_kafka(spark, kafka, topic, starting_offsets, group_id)
-    return jobs.metric_latest_stream(records, _index(index_host, "metric_latest"),
-                                     jobs.JobFolders(checkpoint_root, "metric_latest"))
+def group_records(spark: SparkSession, kafka: str, topic: str, partitions: int, group_id: str,
+                  commits: DataFrame, folders: jobs.JobFolders) -> DataFrame:
+    """The records of ``topic`` from where ``group_id`` had committed when the job first started."""
+    offsets = jobs.committed_offsets(spark, commits, group_id, topic, partitions, folders)
+    return topic_from_kafka(spark, kafka, topic, offsets, group_id)
 
 
-def run_metric_window_fold(spark: SparkSession, kafka: str, topic: str, group_id: str,
-                           index_host: str, checkpoint_root: str,
-                           starting_offsets: str = "earliest") -> StreamingQuery:
-    """Folded 5-minute windows appended to index test_index."""
-    records = topic_from_kafka(spark, kafka, topic, starting_offsets, group_id)
-    return jobs.window_fold_stream(records, _index(index_host, "metric_window_fold"),
-                                   jobs.JobFolders(checkpoint_root, "metric_window_fold"))
+def run_metric_latest(spark: SparkSession, kafka: str, topic: str, partitions: int, group_id: str,
+                      commits: DataFrame, index_host: str, checkpoint_root: str) -> StreamingQuery:
+    """Latest reading per resource into index test_sink, from the group's committed offsets on."""
+    folders = jobs.JobFolders(checkpoint_root, "metric_latest")
+    records = group_records(spark, kafka, topic, partitions, group_id, commits, folders)
+    return jobs.metric_latest_stream(records, _index(index_host, "metric_latest"), folders)
+
+
+def run_metric_window_fold(spark: SparkSession, kafka: str, topic: str, partitions: int, group_id: str,
+                           commits: DataFrame, index_host: str, checkpoint_root: str) -> StreamingQuery:
+    """Folded 5-minute windows appended to index test_index, from the group's committed offsets on."""
+    folders = jobs.JobFolders(checkpoint_root, "metric_window_fold")
+    records = group_records(spark, kafka, topic, partitions, group_id, commits, folders)
+    return jobs.window_fold_stream(records, _index(index_host, "metric_window_fold"), folders)

@@ -27,21 +27,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        chunks = []
-        buf = bytearray(65536)
-        while True:
-            n = stream.read(buf)
-            if n is None or n < 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        return b"".join(chunks).decode("utf-8")
-    finally:
-        stream.close()
+    """The text that :func:`write_text` left at ``path``, or None."""
+    if path_exists(spark, path):
+        return spark.read.text(path, wholetext=True).first()[0]
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

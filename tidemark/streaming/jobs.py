@@ -12,6 +12,7 @@ job ever replaces are these batch folders inside its own state and index folders
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from tidemark.operators import changelog as cl
 from tidemark.operators import metrics as M
 from tidemark.schemas import MIRROR_COLUMNS, SHOP_TABLES, TABLE_SCHEMAS
 from tidemark.sinks.documents import keyed_actions
-from tidemark.sinks.fs import path_exists, write_text
+from tidemark.sinks.fs import path_exists, read_text, write_text
 from tidemark.sinks.index import ParquetIndex
 
 
@@ -78,6 +79,29 @@ def mirror_stream(changes: DataFrame, table: str, index: ParquetIndex, index_nam
             .option("checkpointLocation", folders.checkpoint).start())
 
 
+# ---- topics read from where a consumer group stopped ---------------------------------------------
+
+EARLIEST = -2  # what the Kafka source calls the first record of a partition
+
+
+def committed_offsets(spark: SparkSession, commits: DataFrame, group_id: str, topic: str, partitions: int,
+                      folders: JobFolders) -> str:
+    """Where a job on ``topic`` starts: the offsets that ``group_id`` committed last, for the Kafka source.
+
+    ``commits`` has group_id, kafka_partition, committed_at and committed_offset. A partition without
+    a commit starts at its first record. The offsets are found when the job first starts and kept with
+    its state; a restart gets the same ones, and goes on from its checkpoint whatever was committed since.
+    """
+    path = f"{folders.state}/starting-offsets.json"
+    stored = read_text(spark, path)
+    if stored:
+        return stored
+    starts = M.group_starts(commits.where(F.col("group_id") == group_id)).get(group_id, {})
+    found = json.dumps({topic: {str(p): starts.get(p, EARLIEST) for p in range(partitions)}})
+    write_text(spark, path, found)
+    return found
+
+
 # ---- metric topic ---------------------------------------------------------------------------------
 
 def metric_latest_stream(records: DataFrame, index: ParquetIndex, folders: JobFolders,
