@@ -27,6 +27,7 @@ def plain_ids(path, texts):
 def test_ids_equal_the_librarys(vocabularies, name):
     draw = random.Random(1)
     texts = ODD_TEXTS + ["".join(draw.choices("ab'sé.,!? \n\tA1", k=40)) for _ in range(300)]
+    texts += ["TÜRK DİLİ, tarih.", *("".join(draw.choices("abİIı.,!? \n", k=20)) for _ in range(300))]
     encoder = tokens.encoder(tokens.read_vocabulary(str(vocabularies / name)))
     column = pa.array(texts)
     want = plain_ids(vocabularies / name, texts)

@@ -142,7 +142,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add sequence_id and offset to ``pieces``, which hold a ``length`` of 1 to ``capacity``.
 
     ``pieces`` must give the same rows each time it is read, as a stored table does. Pieces of
-    one length are interchangeable, so ties need no order. Sequences are filled from 0 without
+    one length are interchangeable and are taken in order of their columns. Sequences are filled from 0 without
     gaps. A length that many pieces share is ranked in groups of bounded size.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -171,7 +171,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         Window.unboundedPreceding, -1)
     firsts = sizes.select("length", "_group",
                           F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("length", "_group").orderBy("_group")
+    # A fixed order gives a piece the same rank if a part of the ranking is done again.
+    within = Window.partitionBy("length", "_group").orderBy(*pieces.columns)
     ranked = dealt.withColumn("_rank", F.row_number().over(within) - 1).join(
         firsts, ["length", "_group"])
     return ranked.withColumn("_place", place("length", F.col("_first") + F.col("_rank"))).select(

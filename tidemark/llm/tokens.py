@@ -21,8 +21,9 @@ KEPT_WORDS = 900_000
 # A word that sentence marks follow: both vocabularies end it there.
 MARKED_WORD = r"([\pL\pN])([,.;:!?])"
 # Two white-space characters in a row, or any white space but a blank and a line feed; the
-# zero byte marks words without a blank before them.
-UNEVEN = r"[ \n][ \n]|[\x00\t\r\x0b\x0c\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# zero byte marks words without a blank before them. A dotted capital I becomes two characters in
+# lower case, and the second is no letter, so the word may end elsewhere.
+UNEVEN = r"[ \n][ \n]|[\x00\x{130}\t\r\x0b\x0c\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[pa.Array]:
