@@ -6,9 +6,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from rows import ODD_IDS, ODD_TEXTS, documents
 
 from tidemark.llm import licenses, mixing, toxicity
+from tidemark.session import run_folder
+
+
+@pytest.fixture
+def words(vocabularies) -> str:
+    return str(vocabularies / "byte_bpe_50k.json")
 
 
 @pytest.mark.parametrize("text, labels, words", [
@@ -79,24 +86,52 @@ def test_without_labels_every_text_passes(spark):
     assert toxicity.score(rows.where("false"), toxicity.fit(rows.where("false"), none)).count() == 0
 
 
-def test_raking_meets_every_target():
-    sums = np.random.default_rng(10).uniform(50, 150, (3, 4, 2))
-    targets = [np.array([0.3, 0.4, 0.3]), np.full(4, 0.25), np.array([0.6, 0.4])]
-    fitted = sums * mixing.fit_weights(sums, targets, 0.5)
-    assert fitted.max() <= sums.max() and np.isclose(fitted.sum(), sums.sum() / 2)
-    for axis, target in enumerate(targets):
+def test_raking_meets_every_target(spark):
+    tokens = np.random.default_rng(10).uniform(50, 150, (3, 4, 2))
+    shares = {"source": [0.3, 0.4, 0.3], "lang": [0.25] * 4, "topic": [0.6, 0.4]}
+    sums = spark.createDataFrame(
+        [(*(int(i) if i else None for i in cell), float(n)) for cell, n in np.ndenumerate(tokens)],
+        "source int, lang int, topic int, tokens double")  # each first category is null
+    targets = {c: spark.createDataFrame([(i or None, x) for i, x in enumerate(s)], f"{c} int, target double")
+               for c, s in shares.items()}
+    fitted = np.zeros(tokens.shape)
+    for r in mixing.rake(sums, targets, 0.5, run_folder(spark, "test-raking")).collect():
+        assert 0 <= r.probability <= 1
+        fitted[r.source or 0, r.lang or 0, r.topic or 0] = r.tokens * r.probability
+    assert np.isclose(fitted.sum(), tokens.sum() / 2)
+    for axis, target in enumerate(shares.values()):
         others = tuple(i for i in range(3) if i != axis)
         assert np.allclose(fitted.sum(others) / fitted.sum(), target, atol=1e-6)
 
 
-def test_sample_follows_its_probabilities(spark):
+def test_sample_follows_its_probabilities(spark, words):
     rows = spark.range(20000).selectExpr(
         "id doc_id", "repeat('abc ', cast(id % 7 as int)) text", "if(id % 10 = 0, 'de', 'en') lang",
         "if(id % 3 = 0, null, 'web') source", "5 tokens")
-    got = mixing.mix(rows, power=0.5, share=0.6).selectExpr(
+    got = mixing.mix(rows, words, power=0.5, share=0.6).selectExpr(
         "lang", "tokens * probability want", "if(sampled, tokens, 0) got").groupBy("lang").sum("want", "got").collect()
     for r in got:
         assert abs(r["sum(want)"] - r["sum(got)"]) < 0.05 * r["sum(want)"]
     odd = documents(spark, ODD_TEXTS, ODD_IDS)
-    assert mixing.mix(odd).where("probability BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
-    assert mixing.mix(odd.where("false")).count() == 0
+    assert mixing.mix(odd, words).where("probability BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
+    assert mixing.mix(odd.where("false"), words).count() == 0
+
+
+def test_equal_sources_are_treated_alike_however_many(spark, words):
+    rows = spark.range(6600).selectExpr(
+        "id doc_id", "'some words' text", "'en' lang", "if(id < 3300, 'large', concat('s', id % 66)) source",
+        "if(id % 2 = 0, 'law', 'sport') topic")
+    got = mixing.mix(rows, words).groupBy("source").agg(
+        F.min("probability").alias("least"), F.max("probability").alias("most")).collect()
+    small = [x for r in got if r.source != "large" for x in (r.least, r.most)]
+    assert len(got) == 67 and np.allclose(small, small[0], atol=1e-5)
+    assert small[0] > max(r.most for r in got if r.source == "large")
+    assert {r.topic for r in mixing.mix(rows, words).select("topic").distinct().collect()} == {"law", "sport"}
+
+
+def test_tokens_are_those_of_the_library(spark, words):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(words)
+    for r in mixing.with_tokens(documents(spark, ODD_TEXTS, ODD_IDS), words).collect():
+        assert r.tokens == len(library.encode(r.text or "", add_special_tokens=False)) + 1

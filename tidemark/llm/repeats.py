@@ -8,7 +8,9 @@ both sides are compared; overlapping runs that match make up one repeat of any l
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import free_name
 from tidemark.llm.storage import store
 from tidemark.llm.tokens import slabs
 from tidemark.llm.words import hashed, mixed, shingles, word_lists
 from tidemark.session import run_folder
 
 SEED_WORDS = 4
+BLANKS = " \t\n\v\f\r"
+SPACED_WORD = re.compile(f"[{BLANKS}]*[^{BLANKS}]+")
 RESULT_SCHEMA = "struct<kept: string, n_words: long, n_removed: long>"
 
 
@@ -91,8 +96,11 @@ def _contents(least: int):
     return contents
 
 
-def without(texts: pa.Array, repeated: pa.Array, least: int) -> pa.Array:
-    """Each text without the words of its ``repeated`` runs: kept, n_words, n_removed."""
+def without(texts: pa.Array, repeated: pa.Array, least: int, spaced: bool = False) -> pa.Array:
+    """Each text without the words of its ``repeated`` runs: kept, n_words, n_removed.
+
+    If ``spaced``, kept words of a text that loses some keep the white space before them.
+    """
     found, done = [], 0
     for slab in slabs(texts):
         lists = word_lists(slab)
@@ -106,17 +114,26 @@ def without(texts: pa.Array, repeated: pa.Array, least: int) -> pa.Array:
         kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                         lists.flatten().filter(pa.array(keep)))
         n_words = np.diff(runs.first)
+        joined = pc.binary_join(kept, " ")
+        cut = n_words > np.diff(ends)
+        if spaced and cut.any():
+            joined = pc.replace_with_mask(joined, pa.array(cut), pa.array(
+                ["".join(compress(SPACED_WORD.findall(slab[int(i)].as_py()),
+                                  keep[runs.first[i]:runs.first[i + 1]])).strip(BLANKS)
+                 for i in np.flatnonzero(cut)], joined.type))
         found.append(pa.StructArray.from_arrays(
-            [pc.binary_join(kept, " "), pa.array(n_words), pa.array(n_words - np.diff(ends))],
+            [joined, pa.array(n_words), pa.array(n_words - np.diff(ends))],
             ["kept", "n_words", "n_removed"]))
         done += len(slab)
     return pa.concat_arrays(found) if found else pa.array([], pa.struct(
         [("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
 
-def remove_repeats(documents: DataFrame, least: int) -> DataFrame:
+def remove_repeats(documents: DataFrame, least: int, spaced: bool = False) -> DataFrame:
     """Add ``repeats``, a struct of kept (words joined by blanks), n_words and n_removed.
 
+    If ``spaced``, texts that lose words keep the white space between all others.
+
     A word goes if ``least`` words in a row around it also stand in a document with a smaller
     doc_id. Words are what ASCII white space separates. Null texts have no words; rows without
     a doc_id lose nothing and take nothing from others; rows with one doc_id do not affect
@@ -124,6 +141,7 @@ def remove_repeats(documents: DataFrame, least: int) -> DataFrame:
     is 4 or more.
     """
     folder = run_folder(documents.sparkSession, "repeats")
+    found = free_name(documents, "repeated")
     texts = documents.select("doc_id", "text").where("doc_id is not null")
 
     def shared(rows: DataFrame, value: str) -> DataFrame:
@@ -139,14 +157,14 @@ def remove_repeats(documents: DataFrame, least: int) -> DataFrame:
         _contents(least), "content long, doc_id long"), f"{folder}/runs")
     earlier = store(shared(runs, "content"), f"{folder}/earlier")
     repeated = store(runs.join(earlier, "content").where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_set("content").alias("_repeated")), f"{folder}/repeated")
+        F.collect_set("content").alias(found)), f"{folder}/repeated")
 
     @F.arrow_udf(RESULT_SCHEMA)
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        return without(texts, repeated, least)
+        return without(texts, repeated, least, spaced)
 
     return documents.join(repeated, "doc_id", "left").withColumn(
-        "repeats", cut("text", "_repeated")).select(*documents.columns, "repeats")
+        "repeats", cut("text", found)).select(*[c for c in documents.columns if c != "repeats"], "repeats")
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
