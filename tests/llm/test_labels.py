@@ -86,7 +86,8 @@ def test_without_labels_every_text_passes(spark):
     assert toxicity.score(rows.where("false"), toxicity.fit(rows.where("false"), none)).count() == 0
 
 
-def test_raking_meets_every_target(spark):
+@pytest.mark.parametrize("driver_cells", [0, 1000])
+def test_raking_meets_every_target(spark, driver_cells):
     tokens = np.random.default_rng(10).uniform(50, 150, (3, 4, 2))
     shares = {"source": [0.3, 0.4, 0.3], "lang": [0.25] * 4, "topic": [0.6, 0.4]}
     sums = spark.createDataFrame(
@@ -95,7 +96,7 @@ def test_raking_meets_every_target(spark):
     targets = {c: spark.createDataFrame([(i or None, x) for i, x in enumerate(s)], f"{c} int, target double")
                for c, s in shares.items()}
     fitted = np.zeros(tokens.shape)
-    for r in mixing.rake(sums, targets, 0.5, run_folder(spark, "test-raking")).collect():
+    for r in mixing.rake(sums, targets, 0.5, run_folder(spark, "test-raking"), driver_cells).collect():
         assert 0 <= r.probability <= 1
         fitted[r.source or 0, r.lang or 0, r.topic or 0] = r.tokens * r.probability
     assert np.isclose(fitted.sum(), tokens.sum() / 2)
