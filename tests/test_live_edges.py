@@ -87,7 +87,10 @@ def test_fold_of_extreme_values(spark, values, want):
                            "timestamp_seconds(1000000 + kafka_offset) kafka_ts")
     assert [r.value for r in metrics.window_fold(rows).collect()] == [want]
     readings = F.array_sort(F.collect_list(F.struct("kafka_offset", "value")))
-    assert rows.agg(readings.alias("r")).select(_fold_sorted(F.col("r"))).first()[0] == want
+    part = rows.agg(readings.alias("r")).selectExpr("r", "'1' resource_id", "'m' metric", "now() window_start", "0 part",
+                                                    "1L readings", "struct('user' resource) first")
+    merged = metrics.merge_folds(part.withColumn("value", _fold_sorted(F.col("r"))), ["part"])
+    assert merged.first()["value"] == want
 
 
 class LiveTable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,23 @@ def test_half_open_windows(spark):
     assert starts == ["2026-03-01 00:00:00", "2026-03-01 00:05:00"]
 
 
+@pytest.mark.parametrize("part_offsets", [1, 3, 7, 1000])
+def test_arrival_fold_is_the_same_however_it_is_split(spark, part_offsets):
+    draw = random.Random(part_offsets)
+    rows, want = [], {}
+    for key in range(30):
+        places = sorted({(draw.randrange(3), draw.randrange(25)) for _ in range(draw.randint(1, 30))})
+        values = [None if key % 10 == 0 and draw.random() < 0.1 else draw.randint(-9, 9) for _ in places]
+        rows += [(f"r{key}", "m", f"first {place}", None, place[0], place[1], v) for place, v in zip(places, values)]
+        rows.append(rows[-1])  # stored twice
+        want[f"r{key}"] = (_fold(values)[0], len(values), f"first {places[0]}")
+    draw.shuffle(rows)
+    read = spark.createDataFrame(rows, "resource_id string, metric string, resource string, parent_id string, "
+                                       "kafka_partition int, kafka_offset long, value long")
+    got = M.window_fold_on_arrival(read, part_offsets).collect()
+    assert {r.resource_id: (r.value, r.readings, r.resource) for r in got} == want and len(got) == len(want)
+
+
 def test_fold_matches_brute_force_on_odd_rows(spark, sf_odd):
     read = M.readings(metrics.topic(spark, sf_odd))
     pdf = M.records_once(read).toPandas()

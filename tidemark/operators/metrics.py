@@ -239,15 +239,46 @@ def window_fold(read: DataFrame) -> DataFrame:
     return window_summary(read).select(*WINDOW_KEY, "resource", "parent_id", "value", "readings")
 
 
-def window_fold_on_arrival(read: DataFrame) -> DataFrame:
+def merge_folds(parts: DataFrame, order: list[str]) -> DataFrame:
+    """The fold of whole windows from the folds of their parts.
+
+    ``parts`` has, per (resource_id, metric, window_start) and ``order``, the parts' place in
+    the window: readings, value (a wide decimal, null if a reading is null) and first, a struct
+    of the part's first reading. In the fold of a window the last reading counts positive and
+    signs alternate before it, so a part keeps its sign if an even number of readings follows it.
+    """
+    later = (Window.partitionBy(*WINDOW_KEY).orderBy(*[F.desc(c) for c in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+    even = F.coalesce(F.sum("readings").over(later), F.lit(0)) % 2 == 0
+    merged = parts.withColumn("_signed", F.when(even, F.col("value")).otherwise(-F.col("value"))).groupBy(
+        *WINDOW_KEY).agg(F.sum("readings").alias("readings"), F.sum("_signed").alias("_total"),
+                         F.bool_or(F.col("value").isNull()).alias("_unknown"),
+                         F.min_by("first", F.struct(*order)).alias("_first"))
+    value = F.when(~F.col("_unknown"), F.col("_total")).try_cast("bigint")
+    return merged.select(*WINDOW_KEY, "_first.*", value.alias("value"), "readings")
+
+
+def window_fold_on_arrival(read: DataFrame, part_offsets: int = 100_000) -> DataFrame:
     """The fold with windows from the reader's clock at arrival, as a processing-time job.
 
     Every record of one read arrives at the same reader time, and readings are taken in
-    arrival order: offset order within a partition, partitions in turn.
+    arrival order: offset order within a partition, partitions in turn. So a key's window may
+    hold its whole history; each ``part_offsets`` offsets of a partition are folded on their own.
     """
-    arrived = read.withColumn("_arrival", F.current_timestamp())
-    return (window_summary(arrived, "_arrival", ["kafka_partition", "kafka_offset"])
-            .select(*WINDOW_KEY, "resource", "parent_id", "value", "readings"))
+    place = ["kafka_partition", "_part"]
+    arrived = with_window(read.withColumn("_arrival", F.current_timestamp()), "_arrival").withColumn(
+        "_part", F.floor(F.col("kafka_offset") / part_offsets))
+    w = Window.partitionBy(*WINDOW_KEY, *place).orderBy("kafka_offset")
+    copy = F.coalesce(F.lag("kafka_offset").over(w) == F.col("kafka_offset"), F.lit(False))
+    once = arrived.withColumn("_copy", copy).where(~F.col("_copy")).withColumn("_k", F.row_number().over(w))
+    wide = F.col("value").cast("decimal(20,0)")
+    parts = once.groupBy(*WINDOW_KEY, *place).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("value").alias("_valued"),
+        F.sum(F.when(F.col("_k") % 2 == 0, wide).otherwise(-wide)).alias("_total"),
+        F.min_by(F.struct("resource", "parent_id"), "_k").alias("first"))
+    value = F.when(F.col("_valued") == F.col("readings"),
+                   F.when(F.col("readings") % 2 == 0, F.col("_total")).otherwise(-F.col("_total")))
+    return merge_folds(parts.withColumn("value", value), place)
 
 
 def tumbling_windows(read: DataFrame) -> DataFrame:

@@ -128,38 +128,40 @@ def metric_latest_stream(records: DataFrame, index: ParquetIndex, folders: JobFo
 def _fold_sorted(readings_col: F.Column) -> F.Column:
     """Alternating sum of an ordered array of (…, value) structs, last value positive.
 
-    Null if a value is null or the result is beyond 64 bits; sums on the way may be.
+    A wide decimal, null if a value is null.
     """
     n = F.size(readings_col)
     wide = F.transform(readings_col, lambda x: x["value"].cast("decimal(20,0)"))
     signed = F.transform(wide, lambda v, i: F.when((n - 1 - i) % 2 == 0, v).otherwise(-v))
-    total = F.aggregate(signed, F.lit(0).cast("decimal(38,0)"), lambda acc, v: (acc + v).cast("decimal(38,0)"))
-    return total.try_cast("bigint")
+    return F.aggregate(signed, F.lit(0).cast("decimal(38,0)"), lambda acc, v: (acc + v).cast("decimal(38,0)"))
 
 
 def window_fold_stream(records: DataFrame, index: ParquetIndex, folders: JobFolders,
                        delay: str = "1 hour", index_name: str = "test_index",
-                       write_time: F.Column | None = None) -> StreamingQuery:
+                       write_time: F.Column | None = None, part_seconds: int = 10) -> StreamingQuery:
     """Fold each 5-minute window per (resource_id, metric) once the watermark passes it.
 
-    A window's readings are kept as a set of (kafka_ts, partition, offset, value) in the
-    state store (a set, so a record stored twice counts once) until the window closes;
-    it is then emitted once, folded in reading order, and appended to the index with an id
-    from key and window, so a replayed batch replaces its own documents.
+    The readings of each ``part_seconds`` of a window are kept as a set of (kafka_ts, partition,
+    offset, value) in the state store (a set, so a record stored twice counts once) until the
+    window closes. Its parts are then folded in reading order and merged, so no row holds a whole
+    hot window. A window is emitted once and appended to the index with an id from key and
+    window, so a replayed batch replaces its own documents.
     """
     read = M.readings(records).withWatermark("kafka_ts", delay)
     order = F.struct(*M.READING_ORDER)
-    windows = (read.groupBy("resource_id", "metric", F.window("kafka_ts", M.WINDOW).alias("w"))
+    part = F.floor(F.unix_seconds("kafka_ts") / part_seconds).alias("_part")
+    windows = (read.groupBy("resource_id", "metric", F.window("kafka_ts", M.WINDOW).alias("w"), part)
                .agg(F.collect_set(F.struct(*M.READING_ORDER, "value")).alias("_rs"),
                     F.min_by(F.struct("resource", "parent_id", "payload"), order).alias("_first")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sorted_rs = F.array_sort(F.col("_rs"))
-        folded = batch.select(
-            "resource_id", "metric", F.col("w.start").alias("window_start"),
-            F.col("_first.resource").alias("resource"), F.col("_first.parent_id").alias("parent_id"),
+        parts = batch.select(
+            "resource_id", "metric", F.col("w.start").alias("window_start"), "_part",
             _fold_sorted(sorted_rs).alias("value"), F.size("_rs").cast("bigint").alias("readings"),
-            F.col("_first.payload").alias("first_payload")).persist(StorageLevel.MEMORY_AND_DISK)
+            F.col("_first").alias("first"))
+        folded = M.merge_folds(parts, ["_part"]).withColumnRenamed("payload", "first_payload").persist(
+            StorageLevel.MEMORY_AND_DISK)
         folded.drop("first_payload").write.mode("overwrite").parquet(f"{folders.state}/windows/batch={batch_id}")
         docs = M.window_documents(folded, write_time)
         actions = docs.select(F.lit(index_name).alias("index"), "doc_id", F.lit("index").alias("action"),
