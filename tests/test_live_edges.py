@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tidemark.session import run_folder
 from tidemark.sinks import index
 from tidemark.sources import ranges
 from tidemark.sources.shop import range_predicates
+from tidemark.streaming import jobs
 from tidemark.streaming.jobs import JobFolders, _fold_sorted, load_mirror_snapshot
 from tidemark.streaming.replay import FileFeed
 
@@ -158,3 +160,22 @@ def test_metric_jobs_start_where_their_group_committed(spark, monkeypatch, run,
     for table in (commits(("g", 0, 1, 50), ("g", 0, 2, 40), ("g", 2, 1, 7), ("other", 1, 1, 9)), commits(("g", 0, 3, 99))):
         run(spark, "nowhere", "metrics", 3, "g", table, "http://nowhere", root)
     assert given == [({"metrics": {"0": 40, "1": -2, "2": 7}}, "g")] * 2
+
+
+def test_seen_changes_are_kept_as_ranges(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SEQ_BLOCK", 50)
+    draw = random.Random(4)
+    seen, known = spark.createDataFrame([], jobs.SEEN_SCHEMA), set()
+    arrivals = [*range(1, 121), *draw.sample(range(1, 121), 20)]  # some come twice, out of order
+    arrivals.sort(key=lambda seq: seq + draw.randrange(40))
+    for first in range(0, len(arrivals), 35):
+        batch = arrivals[first:first + 35]
+        changes = spark.createDataFrame([(seq, f"row {seq}") for seq in [*batch, None]], "seq long, after string")
+        fresh = jobs.unseen(changes, seen).collect()
+        assert sorted(r.seq for r in fresh if r.seq) == sorted({*batch} - known)
+        assert [r.after for r in fresh if r.seq is None] == ["row None"]
+        known |= {*batch}
+        kept = jobs.with_seen(changes, seen).collect()
+        assert sorted(x for r in kept for x in range(r.low, r.high + 1)) == sorted(known)
+        seen = spark.createDataFrame(kept, jobs.SEEN_SCHEMA)
+    assert sorted((r.low, r.high) for r in kept) == [(1, 49), (50, 99), (100, 120)]

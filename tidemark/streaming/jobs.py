@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -182,6 +182,8 @@ def emitted_windows(spark: SparkSession, folders: JobFolders) -> DataFrame:
 # ---- change-log ingest ---------------------------------------------------------------------------
 
 LOG_COLUMNS = ["source_table", "id", "seq", "op", "ts"]
+SEQ_BLOCK = 100_000
+SEEN_SCHEMA = "block long, low long, high long"
 
 
 def load_log_snapshot(spark: SparkSession, snapshots: dict[str, DataFrame], log_root: str,
@@ -197,14 +199,44 @@ def load_log_snapshot(spark: SparkSession, snapshots: dict[str, DataFrame], log_
     rows.write.mode("overwrite").partitionBy("source_table").parquet(f"{log_root}/log/batch=0")
 
 
+def _block() -> F.Column:
+    return F.floor(F.col("seq") / SEQ_BLOCK).alias("block")
+
+
+def unseen(changes: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row per seq of ``changes`` that lies in no range of ``seen``; a null seq is never seen."""
+    once = changes.where("seq is not null").dropDuplicates(["seq"])
+    marks = once.select(_block(), "seq", F.lit(None).cast("long").alias("high")).union(
+        seen.select("block", "low", "high"))
+    so_far = Window.partitionBy("block").orderBy("seq", F.col("high").isNull())
+    fresh = marks.withColumn("reach", F.last("high", ignorenulls=True).over(so_far)).where(
+        "high is null and (reach is null or reach < seq)").select("seq")
+    return once.join(fresh, "seq", "left_semi").select(*changes.columns).union(changes.where("seq is null"))
+
+
+def with_seen(changes: DataFrame, seen: DataFrame) -> DataFrame:
+    """``seen`` with the seqs of ``changes``: block, low, high; neighbouring ranges become one."""
+    points = seen.union(changes.where("seq is not null").select(_block(), "seq", "seq"))
+    sorted_ = Window.partitionBy("block").orderBy("low")
+    reach = F.max("high").over(sorted_.rowsBetween(Window.unboundedPreceding, -1))
+    starts = points.withColumn("start", F.coalesce(F.col("low") > reach + 1, F.lit(True)))
+    number = F.count_if("start").over(sorted_.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return starts.withColumn("number", number).groupBy("block", "number").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")).drop("number")
+
+
 def cdc_ingest_stream(changes: DataFrame, log_root: str, folders: JobFolders) -> StreamingQuery:
     """Decode each table's changes with its declared schema into one log partitioned by
-    table; rejected envelopes go to a quarantine table. Repeated deliveries of a seq are
-    dropped by a streaming de-duplication on seq."""
-    once = changes.dropDuplicates(["seq"])
-
+    table; rejected envelopes go to a quarantine table. A seq counts at its first delivery,
+    however late others come: the job keeps the ranges of all seqs it has seen, one for each
+    gap and each ``SEQ_BLOCK`` seqs. Every batch writes them anew and reads those of the batch
+    before, so a batch that was cut short is simply done again."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        spark, ranges = batch.sparkSession, f"{folders.state}/seen"
+        seen = (spark.read.schema(SEEN_SCHEMA).parquet(f"{ranges}/batch={batch_id}") if batch_id
+                else spark.createDataFrame([], SEEN_SCHEMA))
+        with_seen(batch, seen).write.mode("overwrite").parquet(f"{ranges}/batch={batch_id + 1}")
+        batch = unseen(batch, seen).persist(StorageLevel.MEMORY_AND_DISK)
         cl.quarantine(batch).write.mode("overwrite").parquet(f"{log_root}/quarantine/batch={batch_id + 1}")
         parts = []
         for t in SHOP_TABLES:
@@ -218,7 +250,7 @@ def cdc_ingest_stream(changes: DataFrame, log_root: str, folders: JobFolders) ->
          .parquet(f"{log_root}/log/batch={batch_id + 1}"))
         batch.unpersist()
 
-    return (once.writeStream.foreachBatch(apply)
+    return (changes.writeStream.foreachBatch(apply)
             .option("checkpointLocation", folders.checkpoint).start())
 
 
