@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tidemark.llm import curve_search, metric_tree
+from tidemark.session import run_folder
 
 NAN, INF = float("nan"), float("inf")
 
@@ -71,6 +72,18 @@ def test_metric_tree_is_exact_with_ties(spark, monkeypatch):
     assert got == {q: nearest(vectors, q, 5) for q in range(0, 900, 50)}
 
 
+def test_scaled_products_of_large_components(spark):
+    folder = run_folder(spark, "test-embeddings")
+    vectors = [[1e7, 0.5], [0.999, -0.001], [-9.0, 2.0], [3.0, 1.0], None, [NAN, 1.0]]
+    spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").write.parquet(
+        f"{folder}/embeddings.parquet")
+    scaled = {i: [int(np.floor(256 * x)) for x in v] for i, v in enumerate(vectors[:4])}
+    scores = sorted((-sum(a * b for a, b in zip(scaled[0], scaled[i])), i) for i in range(1, 4))
+    got = metric_tree.largest_products(spark, folder)
+    assert got.columns == ["query_id", "rank", "vec_id", "score"]
+    assert sorted(got.collect()) == [(0, n + 1, i, -far) for n, (far, i) in enumerate(scores)]
+
+
 def test_empty_tables(spark, vectors):
     none = table(spark, vectors[:1]).where("false")
     assert curve_search.search(none, 20, 5).count() == 0

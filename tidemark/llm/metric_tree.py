@@ -133,7 +133,7 @@ def _read(batch: pa.RecordBatch, row: int, column: str, kind: type) -> np.ndarra
 
 
 def _vectors(batch: pa.RecordBatch, row: int, column: str, size: int) -> np.ndarray:
-    return _read(batch, row, column, np.int32).reshape(-1, size).astype(np.float64)
+    return _read(batch, row, column, np.int64).reshape(-1, size).astype(np.float64)
 
 
 def _descend(pivots: np.ndarray, nodes: Node, k: int):
@@ -153,7 +153,7 @@ def _descend(pivots: np.ndarray, nodes: Node, k: int):
                                  nodes.inner, nodes.outer) >= reached[:, None]
                 for node in np.flatnonzero(promise.any(0)):
                     going = promise[:, node]
-                    blobs = (names[going], asked[going].astype(np.int32), reached[going])
+                    blobs = (names[going], asked[going].astype(np.int64), reached[going])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(nodes.node[node])]),
                          *[pa.array([x.tobytes()], pa.binary()) for x in blobs]],
@@ -182,7 +182,7 @@ def _visit(pivots: np.ndarray, k: int):
 def search(rows: DataFrame, every: int, k: int) -> DataFrame:
     """The ``k`` largest inner products of every row whose vec_id ``every`` divides.
 
-    ``rows`` holds vec_id (long) and vector (array of int, one length). Returns query_id, rank,
+    ``rows`` holds vec_id (long) and vector (array of whole numbers, one length). Returns query_id, rank,
     vec_id and score (long), ties to the smaller vec_id. Rows without a vec_id or vector take
     no part. Exact while scores stay below 2**53. The pivots are a fixed number of rows; the
     driver also holds five numbers for every node of up to 4096 distinct vectors.
@@ -190,7 +190,7 @@ def search(rows: DataFrame, every: int, k: int) -> DataFrame:
     spark = rows.sparkSession
     folder = run_folder(spark, "metric-tree")
     known = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select(
-        "vec_id", "vector")
+        "vec_id", F.col("vector").cast("array<long>").alias("vector"))
     distinct = store(distinct_vectors(known, every, k + 1), f"{folder}/distinct")
     chosen = distinct.orderBy(F.xxhash64("vector"), "name").limit(PIVOTS).select("vector").collect()
     pivots = np.array([r["vector"] for r in chosen] or np.empty((0, 0)), np.float64)
@@ -198,7 +198,7 @@ def search(rows: DataFrame, every: int, k: int) -> DataFrame:
     order = ["pivot", "distance", "name"]
     nodes = store(
         distinct.mapInArrow(_build(pivots), "pivot int, distance double, name long, "
-                                            "asked boolean, vector array<int>")
+                                            "asked boolean, vector array<long>")
         .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_nodes, NODE_SCHEMA),
         f"{folder}/nodes")
     table = nodes.select(*Node._fields).toPandas()
@@ -212,6 +212,6 @@ def search(rows: DataFrame, every: int, k: int) -> DataFrame:
 
 def largest_products(spark: SparkSession, tables: str) -> DataFrame:
     """The 5 best embeddings for every fiftieth one, on components scaled to whole numbers."""
-    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("int"))
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").where(finite(F.col("embedding")))
     return search(rows.select("vec_id", scaled.alias("vector")), every=50, k=5)
