@@ -86,6 +86,19 @@ def test_without_labels_every_text_passes(spark):
     assert toxicity.score(rows.where("false"), toxicity.fit(rows.where("false"), none)).count() == 0
 
 
+def test_raking_gives_the_same_wherever_it_is_done(spark):
+    # Sources and languages overlap so little that the weights settle only after many turns.
+    tokens = {("a", "x"): 100, ("a", "y"): 15, ("b", "y"): 100, ("b", "z"): 15, ("c", "z"): 100, ("c", "x"): 15}
+    sums = spark.createDataFrame([(*cell, n) for cell, n in tokens.items()], "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 1.05)], "source string, target double"),
+               "lang": spark.createDataFrame([("x", 1.0), ("y", 1.05), ("z", 1.0)], "lang string, target double")}
+    in_driver, in_spark = (
+        {(r.source, r.lang): r.probability
+         for r in mixing.rake(sums, targets, 0.5, run_folder(spark, "test-raking"), cells).collect()}
+        for cells in (1000, 0))
+    assert in_spark == pytest.approx(in_driver, abs=1e-9)
+
+
 @pytest.mark.parametrize("driver_cells", [0, 1000])
 def test_raking_meets_every_target(spark, driver_cells):
     tokens = np.random.default_rng(10).uniform(50, 150, (3, 4, 2))

@@ -25,8 +25,6 @@ TURNS = 1000
 CLOSE = 1e-7
 # Combinations of categories that fit the driver's memory with room to spare, 100 bytes each or so.
 DRIVER_CELLS = 500_000
-# Each turn in Spark is a job of its own; later ones move the weights little.
-SPARK_TURNS = 25
 
 
 def coarse_topic(text: Column) -> Column:
@@ -78,7 +76,7 @@ def _fit_in_driver(cells: DataFrame, columns: list[str], share: float) -> DataFr
 
 def _fit_in_spark(cells: DataFrame, columns: list[str], share: float, folder: str) -> DataFrame:
     cells = cells.withColumn("probability", F.lit(float(share)))
-    for turn in range(SPARK_TURNS):
+    for turn in range(TURNS):
         cells = cells.withColumn("before", F.col("probability"))
         for column in columns:
             has = cells.groupBy(F.col(column).alias("category")).agg(
@@ -86,7 +84,8 @@ def _fit_in_spark(cells: DataFrame, columns: list[str], share: float, folder: st
             factor = F.when(F.col("has") > 0, F.col(f"want_{column}") / F.col("has")).otherwise(0.0)
             cells = cells.join(has, F.col(column).eqNullSafe(F.col("category"))).withColumn(
                 "probability", F.least(F.lit(1.0), F.col("probability") * factor)).drop("category", "has")
-        cells = store(cells, f"{folder}/{turn}")
+        # A turn replaces what the one before the last left, so many turns take no more room than two.
+        cells = store(cells, f"{folder}/turn-{turn % 2}", mode="overwrite")
         if (cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0) < CLOSE:
             break
     return cells
@@ -100,7 +99,8 @@ def rake(sums: DataFrame, targets: dict[str, DataFrame], share: float, folder: s
     each column a table of its categories, null among them, with a ``target`` of any size. One
     without a target is not sampled. No probability passes 1: a category with less than its
     target gives all it has. Up to ``driver_cells`` combinations are fitted in the driver's
-    memory, more in Spark, by the same steps; tables are stored below ``folder``.
+    memory, more in Spark, by the same steps until as little moves, so both give the same probabilities;
+    tables are stored below ``folder``.
     """
     total = sums.agg(F.sum("tokens")).first()[0] or 0
     cells = sums.withColumn("cell", F.monotonically_increasing_id())
