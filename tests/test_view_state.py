@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows, spark_rows
 from tidemark.plans import shop, shop_sql
 from tidemark.schemas import ORDER_DOCUMENT
 from tidemark.session import run_folder
+from tidemark.sinks import index as index_sink
 from tidemark.sinks.index import ParquetIndex
 from tidemark.sources.shop import ParquetShop
 from tidemark.streaming import backfill
@@ -17,6 +18,16 @@ from tidemark.streaming.order_documents import OrderDocuments
 from tidemark.streaming.state import KeyedState
 
 
+def test_documents_are_put_in_order_by_as_many_tasks_as_their_size_asks_for(spark, monkeypatch):
+    index = ParquetIndex(spark, run_folder(spark, "test-index"))
+    actions = spark.range(5000).selectExpr("'x' index", "cast(id AS string) doc_id", "'index' action", "0L version", "'{}' doc")
+    for batch in (0, 1):
+        index.write(actions, "x", batch)
+    monkeypatch.setattr(index_sink, "TASK_BYTES", 1000)
+    found = index.documents("x")
+    assert found.count() == 5000 and found.rdd.getNumPartitions() > 20
+
+
 def test_lookups_see_the_batches_before_them(spark):
     state = KeyedState(spark, run_folder(spark, "test-state"), "k string, part string, v long", ["k", "part"],
                        buckets=4, merge_every=2)

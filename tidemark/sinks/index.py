@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sinks.documents import ACTION_COLUMNS, latest_documents
-from tidemark.sinks.fs import path_exists
+from tidemark.sinks.fs import path_exists, stored_bytes
 
 DOC_SCHEMA = T.StructType([
     T.StructField("index", T.StringType()),
@@ -35,6 +35,10 @@ DOC_SCHEMA = T.StructType([
 ])
 
 
+# Stored actions, compressed, that one task brings into order.
+TASK_BYTES = 16_000_000
+
+
 class ParquetIndex:
     """Index actions kept as Parquet under ``root/<index>/batch=<n>``."""
 
@@ -55,8 +59,13 @@ class ParquetIndex:
         return self.spark.read.schema(schema).parquet(path)
 
     def documents(self, index: str) -> DataFrame:
-        """Current documents: (index, doc_id, doc)."""
-        return latest_documents(self.actions(index).select(*ACTION_COLUMNS))
+        """Current documents: (index, doc_id, doc).
+
+        Actions are dealt by document to as many tasks as their size asks for, so none sorts more as the index grows.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism,
+                    -(-stored_bytes(self.spark, f"{self.root}/{index}") // TASK_BYTES))
+        return latest_documents(self.actions(index).select(*ACTION_COLUMNS).repartition(tasks, "doc_id"))
 
     def rows(self, index: str, schema: T.StructType) -> DataFrame:
         """Current documents parsed back into columns of ``schema``."""
