@@ -12,12 +12,26 @@ from tidemark.session import run_folder
 from tidemark.sinks import index as index_sink
 from tidemark.sinks.index import ParquetIndex
 from tidemark.sources.shop import ParquetShop
-from tidemark.streaming import backfill
+from tidemark.streaming import backfill, state
 from tidemark.streaming.jobs import JobFolders
 from tidemark.streaming.order_documents import OrderDocuments
 from tidemark.streaming.state import KeyedState
 
 
+def test_stored_rows_stay_where_they_are_for_few_keys(spark, monkeypatch):
+    table = KeyedState(spark, run_folder(spark, "test-state"), "k string, v long", ["k"], buckets=2)
+    table.load(spark.range(1000).selectExpr("cast(id AS string) k", "id v"))
+    keys = spark.createDataFrame([("17",), ("18",), ("18",)], "k string")
+
+    def found(sent_keys):
+        monkeypatch.setattr(state, "SENT_KEYS", sent_keys)
+        rows = table.lookup(keys, 1)
+        return "BroadcastHashJoin" in rows._jdf.queryExecution().sparkPlan().toString(), sorted(r.v for r in rows.collect())
+
+    assert found(3) == (True, [17, 18])
+    assert found(2) == (False, [17, 18])
+
+
 def test_documents_are_put_in_order_by_as_many_tasks_as_their_size_asks_for(spark, monkeypatch):
     index = ParquetIndex(spark, run_folder(spark, "test-index"))
     actions = spark.range(5000).selectExpr("'x' index", "cast(id AS string) doc_id", "'index' action", "0L version", "'{}' doc")
@@ -115,3 +129,24 @@ def test_a_batch_cut_short_after_any_write_changes_nothing(spark, tmp_path, monk
         spark_rows(shop.order_documents(spark, str(tmp_path))), key=repr)
     assert {r.id: [(x.id, x.title) for x in r.lines] for r in got.collect()} == {
         "o1": [("i1", "Pencil")], "o2": [("i2", None)], "late": [("i3", "Pencil")]}
+
+
+def test_a_new_title_leads_to_its_documents_in_one_step(spark, monkeypatch):
+    day = "timestamp_ntz '2026-03-01 00:00:00'"
+    rows = {"orders": f"'o' id, 1L amount, 'u' user_id, {day} ctime, {day} utime",
+            "order_items": "'l' id, 'o' order_id, 'p' product_id, 5L price, cast(1 AS decimal(10,0)) quantity",
+            "users": "'u' id, 'ann' name", "products": "'p' id, 'old' title"}
+    run = run_folder(spark, "test-documents")
+    index = ParquetIndex(spark, f"{run}/index")
+    documents = OrderDocuments(spark, index, JobFolders(run, "documents"), buckets=2)
+    documents.load(lambda table: spark.range(1).selectExpr(*rows[table].split(", ") if table in ("users", "products")
+                                                           else [f"inline(array(struct({rows[table]})))"]))
+    lookups = []
+    lookup = KeyedState.lookup
+    monkeypatch.setattr(KeyedState, "lookup", lambda table, *args, **kw: lookups.append(
+        table.folder.rsplit("/", 1)[1]) or lookup(table, *args, **kw))
+    documents.apply(spark.range(1).selectExpr(
+        "1L seq", "'products' source_table", "'u' op", "current_timestamp() ts", "current_timestamp() arrived_at",
+        "cast(null AS string) before", """'{"id":"p","title":"new"}' after"""), 0)
+    assert [r.lines[0].title for r in index.rows("order_documents_sink", ORDER_DOCUMENT).collect()] == ["new"]
+    assert lookups.count("order_items") == lookups.count("shown") == 1

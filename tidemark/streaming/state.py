@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from tidemark.sinks.fs import path_exists
 
+# So many keys are sent to where the stored rows lie; of more, both sides are dealt by key.
+SENT_KEYS = 500_000
 START = 0  # the batch that holds the starting rows; stream batch b writes b + 1
 
 
@@ -83,10 +85,13 @@ class KeyedState:
         """The rows of ``keys`` as they stood before ``batch``, or ``after`` it.
 
         ``keys`` has the first key column, or more in order. Only the numbers of the buckets they
-        are in come to the driver, at most ``buckets`` of them.
+        are in come to the driver, at most ``buckets`` of them, and how many keys each has.
         """
-        buckets = [row[0] for row in keys.select(self._bucket(keys.columns[0])).distinct().collect()]
+        sizes = dict(keys.groupBy(self._bucket(keys.columns[0])).count().collect())
+        buckets = list(sizes)
         wanted = keys.toDF(*(f"_key{i}" for i in range(len(keys.columns))))
+        if sum(sizes.values()) <= SENT_KEYS:
+            wanted = F.broadcast(wanted)
 
         def chosen(stored: DataFrame) -> DataFrame:
             same = (stored[own].eqNullSafe(wanted[other]) for own, other in zip(self.keys, wanted.columns))
