@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -35,6 +37,15 @@ def test_ids_equal_the_librarys(vocabularies, name):
     assert encoder.count(column).tolist() == [len(x) for x in want]
 
 
+def test_a_worker_keeps_the_words_of_one_vocabulary(vocabularies):
+    texts = [tokens.read_vocabulary(str(vocabularies / name)) for name in (BYTES, WORDS)]
+    first = weakref.ref(tokens.encoder(texts[0]))
+    assert tokens.encoder(texts[0]) is first()
+    tokens.encoder(texts[1])
+    gc.collect()
+    assert first() is None
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, vocabularies):
     rows = documents(spark, ODD_TEXTS, ODD_IDS)
     cache = run_folder(spark, "test-cache")
