@@ -43,6 +43,22 @@ def test_word_bins_never_ask_for_more_edits_than_needed():
     assert all(x <= y for x, y in zip(least, true)) and sum(least > 0) > 100
 
 
+def test_rare_words_pair_all_near_duplicates_and_few_others(spark):
+    draw = random.Random(5)
+    passage = " ".join(f"shared{i}" for i in range(20))
+    texts = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(15)) + f" {passage}" for _ in range(150)]
+    for text in texts[:30]:  # as many edits as near duplicates may have
+        words = text.split()
+        for place in draw.sample(range(35), 7):
+            words[place] = draw.choice(["again", f"new{draw.randrange(10 ** 6)}"])
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame([(i, i, len(t.split()), t) for i, t in enumerate(texts)],
+                                 "id long, root long, n_words long, text string")
+    pairs = near_duplicates.sharing_rare_words(rows, 0.8, run_folder(spark, "test-rare")).collect()
+    assert len(pairs) == len(set(pairs)) < 600  # of 16,110 that share the passage
+    assert {(150 + i, i) for i in range(30)} <= {(r.a, r.b) for r in pairs}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id a", "id + 1 b").union(spark.sql("SELECT 100L, 101L"))
     got = {r.node: r.root for r in components(links, run_folder(spark, "test-links")).collect()}
