@@ -46,6 +46,23 @@ def test_a_worker_keeps_the_words_of_one_vocabulary(vocabularies):
     assert first() is None
 
 
+def test_new_words_go_to_the_library_in_parts(vocabularies):
+    class Library:
+        def __init__(self, real):
+            self.real, self.sizes = real, []
+
+        def encode(self, words, **options):
+            self.sizes.append(len(words))
+            return self.real.encode(words, **options)
+
+    encoder = tokens.TextEncoder(tokens.read_vocabulary(f"{vocabularies}/word_bpe_49k.json"))
+    text = " ".join(f"w{i}" for i in range(25_000))
+    want = encoder.library.encode(text, add_special_tokens=False).ids
+    encoder.library = Library(encoder.library)
+    assert [ids.tolist() for ids in encoder.encode(pa.array([text]))] == [want]
+    assert max(encoder.library.sizes) <= 10_000 and sum(encoder.library.sizes) == 25_000
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, vocabularies):
     rows = documents(spark, ODD_TEXTS, ODD_IDS)
     cache = run_folder(spark, "test-cache")
